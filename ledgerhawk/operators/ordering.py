@@ -12,9 +12,12 @@ per-partition positions with a small table of partition totals:
 4. a prefix sum over partitions gives each (partition, group) its offset, which
    is joined back (AQE broadcasts it when it is small).
 
-Positions depend only on the sort keys, so a recomputed partition after an
-executor loss yields the same ranks; rows that tie on every sort key are
-interchangeable and receive consecutive ranks in either order.
+The range-partitioned rows are written once, with their partition and position
+stored as columns, and read back before the totals are taken: range bounds come
+from sampling, so two separate computations of the same exchange could disagree
+on where a partition starts. Reading the stored table keeps both sides of the
+repair consistent and cuts the lineage for executor loss. Rows that tie on every
+sort key are interchangeable and receive consecutive ranks in either order.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhawk.sources.sinks import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -51,7 +56,8 @@ def _ranged(df: DataFrame, group_cols: list[str], order_cols: list, num_partitio
     ranged = (df.repartitionByRange(n, *sort_exprs)
               .sortWithinPartitions(*sort_exprs)
               .withColumn("__mid", F.monotonically_increasing_id()))
-    return ranged.withColumn("__pid", F.shiftright(F.col("__mid"), _LOCAL_BITS)), sort_exprs
+    ranged = ranged.withColumn("__pid", F.shiftright(F.col("__mid"), _LOCAL_BITS))
+    return materialize(ranged, "ordering"), sort_exprs
 
 
 def rank_rows(df: DataFrame, order_cols: list, group_cols: list[str] | None = None,
@@ -84,7 +90,7 @@ def running_sums(df: DataFrame, order_cols: list, sum_cols: list[str],
     """
     group_cols = list(group_cols or [])
     ranged, sort_exprs = _ranged(df, group_cols, order_cols, num_partitions)
-    local_w = (Window.partitionBy("__pid", *group_cols).orderBy(*sort_exprs)
+    local_w = (Window.partitionBy("__pid", *group_cols).orderBy("__mid")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for c in sum_cols:
         ranged = ranged.withColumn(f"__loc_{c}", F.sum(c).over(local_w))

@@ -29,3 +29,14 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> DataF
     """One JSON object per line; read back with the same schema."""
     df.write.mode(mode).json(path)
     return df.sparkSession.read.schema(df.schema).json(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several aggregations: they then scan a
+    stored table instead of recomputing (and re-shuffling) its plan.
+    """
+    from ledgerhawk.session import new_run_dir
+
+    return write_parquet(df, new_run_dir(df.sparkSession, name))
