@@ -85,3 +85,30 @@ def path_fingerprint(path: str) -> str:
         return f"{path}:{st.st_size}:{int(st.st_mtime)}"
     except OSError:
         return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ledgerhawk`` importable in Python workers (once per application) via ``addPyFile``.
+
+    Jobs with Pandas UDFs call this before running; the zip holds only the package sources.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="run-", dir=tempfile.gettempdir()), "ledgerhawk.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
