@@ -5,8 +5,9 @@ the number of trees:
 
 1. a pool of at most ``n_trees * max_samples`` rows is drawn by seeded hash (a
    distributed top-k);
-2. each tree's sample is the ``max_samples`` pool rows with the smallest
-   per-tree hash, chosen on a narrow (tree, row) table;
+2. each tree draws ``max_samples`` pool positions without replacement from a
+   generator seeded by (seed, tree), a narrow table of trees x samples pairs
+   joined to the pool;
 3. ``groupBy("tree_id").applyInPandas`` grows one tree per group on the
    executors, each group holding only its own sample.
 
@@ -171,11 +172,19 @@ def fit_isolation_forest(df: DataFrame, features: str, key: Column, n_trees: int
     # the pool is bounded by n_trees * max_samples rows, so one ordered window over it is small
     pool = pool.withColumn("idx", F.row_number().over(Window.orderBy("__u", "k")) - 1).drop("__u")
     pool = pool.checkpoint()
-    draws = (pool.select("idx", "k", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"))
-             .withColumn("__h", uniform_hash(seed, "tree", "tree_id", "k")))
-    # each tree keeps its psi smallest hashes; the narrow table holds n_trees * pool rows
-    ranked = draws.withColumn("__r", F.row_number().over(Window.partitionBy("tree_id").orderBy("__h", "idx")))
-    chosen = ranked.where(F.col("__r") <= psi).select("tree_id", "idx")
+    # each tree draws its psi pool positions without replacement from a generator seeded by
+    # (seed, tree): a table of n_trees * psi (tree, position) pairs, never n_trees * pool rows
+    def draw_positions(batches):
+        for pdf in batches:
+            parts = [pd.DataFrame({"tree_id": np.full(psi, t, dtype="int32"),
+                                   "idx": np.random.default_rng([seed, int(t), 7]).choice(
+                                       pool_size, psi, replace=False).astype("int64")})
+                     for t in pdf["tree_id"]]
+            yield pd.concat(parts) if parts else pd.DataFrame({"tree_id": pd.Series(dtype="int32"),
+                                                                "idx": pd.Series(dtype="int64")})
+
+    trees = df.sparkSession.range(n_trees).select(F.col("id").cast("int").alias("tree_id"))
+    chosen = trees.mapInPandas(draw_positions, "tree_id int, idx long")
     samples = chosen.join(pool.select("idx", "x"), "idx")
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
 

@@ -88,7 +88,7 @@ def fit_feature_state(history: DataFrame, windows=feat.DEFAULT_WINDOWS, percenti
     clean = clean_batch(history)
     scaler = pre.fit_scaler(clean, "amount")
     p95 = exact_quantile(clean, "amount", percentile / 100.0)
-    codes = {c: pre.fit_label_codes(clean, c) for c in pre.ENCODED_COLUMNS}
+    codes = pre.fit_label_code_tables(clean, pre.ENCODED_COLUMNS)
     means = feat.fit_category_means(clean)
     pairs = feat.fit_location_profile(clean)
     if materialize:

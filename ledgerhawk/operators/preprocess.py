@@ -120,6 +120,17 @@ def fit_label_codes(df: DataFrame, col: str) -> DataFrame:
     return rank_rows(values, ["value"], out="code").select("value", F.col("code").cast("int").alias("code"))
 
 
+def fit_label_code_tables(df: DataFrame, cols: list[str]) -> dict[str, DataFrame]:
+    """Codes for several columns from one ranking of their (column, value) pairs."""
+    pairs = None
+    for c in cols:
+        part = df.select(F.lit(c).alias("column"), F.col(c).alias("value")).where(F.col("value").isNotNull())
+        pairs = part if pairs is None else pairs.unionByName(part)
+    ranked = rank_rows(pairs.distinct(), ["value"], group_cols=["column"], out="code")
+    return {c: ranked.where(F.col("column") == c).select("value", F.col("code").cast("int").alias("code"))
+            for c in cols}
+
+
 def apply_label_codes(df: DataFrame, col: str, codes: DataFrame, out: str) -> DataFrame:
     """Look each value up in the fitted codes; a value never seen in the fit gets -1."""
     lookup = codes.select(F.col("value").alias(f"__v_{col}"), F.col("code").alias(f"__c_{col}"))

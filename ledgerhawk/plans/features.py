@@ -154,8 +154,9 @@ def label_encode_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame
     history, recent = _recent_with_history(spark, tables_dir)
     history = pre.impute_categoricals(history, pre.ENCODED_COLUMNS)
     recent = pre.impute_categoricals(recent, pre.ENCODED_COLUMNS)
+    codes = pre.fit_label_code_tables(history, pre.ENCODED_COLUMNS)
     for col in pre.ENCODED_COLUMNS:
-        recent = pre.apply_label_codes(recent, col, pre.fit_label_codes(history, col), f"{col}_encoded")
+        recent = pre.apply_label_codes(recent, col, codes[col], f"{col}_encoded")
     return recent.select(*KEYS, *[f"{c}_encoded" for c in pre.ENCODED_COLUMNS])
 
 
