@@ -35,6 +35,7 @@ def add_velocity(df: DataFrame, windows=DEFAULT_WINDOWS, amount: str = "amount",
     """
     windows = tuple(windows)
     halo = max(windows) - 1
+    chunk = max(chunk, halo, 1)  # context rows must all come from the one previous chunk
     order = [F.col(ts).asc_nulls_last(), F.col("transaction_id").asc_nulls_last(),
              F.col("received_at").asc_nulls_last(), F.col(amount).asc_nulls_last()]
     ranked = rank_rows(df, order, group_cols=["customer_id"], out="__pos", num_partitions=num_partitions)
