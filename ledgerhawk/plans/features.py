@@ -248,3 +248,25 @@ def transaction_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFram
     """The ordered 32-value vector of each recent row, NULL / NaN / infinity as 0."""
     df, state = _fitted_recent(spark, tables_dir)
     return df.select(*KEYS, "customer_id", pipe.feature_array(state.feature_columns))
+
+
+def latest_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per transaction: its latest delivery by received_at (corrections win over copies)."""
+    typed = typed_payments(spark, tables_dir)
+    cols = [c for c in typed.columns if c != "transaction_id"]
+    latest = typed.groupBy("transaction_id").agg(
+        F.max_by(F.struct(*cols), F.col("received_at")).alias("row"), F.count(F.lit(1)).alias("deliveries"))
+    return latest.select("transaction_id", "row.*", "deliveries")
+
+
+def customer_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: payments, labelled fraud rate, amount statistics, places and night share."""
+    df = typed_payments(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    return df.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count("is_fraud").alias("labelled"),
+        F.avg(F.col("is_fraud").cast("double")).alias("fraud_rate"),
+        F.avg("amount").alias("mean_amount"),
+        F.max("amount").alias("max_amount"),
+        F.count_distinct("location").alias("places"),
+        F.avg(is_night("event_time").cast("double")).alias("night_share"))
