@@ -33,12 +33,6 @@ from ledgerhawk.sources.sinks import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _as_sort(col) -> Column:
     return F.col(col).asc_nulls_last() if isinstance(col, str) else col
 
@@ -52,8 +46,10 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 def _ranged(df: DataFrame, group_cols: list[str], order_cols: list, num_partitions: int | None):
     sort_exprs = [F.col(g).asc_nulls_last() for g in group_cols] + [_as_sort(c) for c in order_cols]
-    n = _num_partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *sort_exprs)
+    # without an explicit count AQE may merge neighbouring ranges of a small input
+    ranged = df.repartitionByRange(num_partitions, *sort_exprs) if num_partitions else \
+        df.repartitionByRange(*sort_exprs)
+    ranged = (ranged
               .sortWithinPartitions(*sort_exprs)
               .withColumn("__mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("__pid", F.shiftright(F.col("__mid"), _LOCAL_BITS))

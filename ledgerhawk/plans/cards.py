@@ -90,7 +90,7 @@ def _card_feature_sets(df: DataFrame):
     scalers = cd.fit_card_scalers(train)
     v_cols = cd.present_v_columns(df)
     return (cd.card_features(train, scalers, v_cols), cd.card_features(test, scalers, v_cols),
-            cd.card_feature_names(v_cols))
+            cd.card_feature_names(v_cols), scalers)
 
 
 def _row_key():
@@ -101,7 +101,7 @@ def _row_key():
 def train_card_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest on the time-ordered 80% (no oversampling), metrics on the rest; model saved."""
     df, source = load_card_table(spark, tables_dir)
-    train, test, names = _card_feature_sets(df)
+    train, test, names, scalers = _card_feature_sets(df)
     train = materialize(stable_layout(train.select("Class", "features"), _row_key()), "card_train")
     weights = sampling.weights_from_counts(sampling.class_counts(train, "Class"))
     forest = train_forest(sampling.add_class_weight(train, "Class", weights), label="Class")
@@ -111,6 +111,10 @@ def train_card_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     iso.save(spark, f"{run}/isolation")
     spark.createDataFrame([(n, i) for i, n in enumerate(names)], "feature string, position int") \
         .write.mode("overwrite").parquet(f"{run}/feature_list")
+    spark.createDataFrame([("Amount", scalers.amount.mean, scalers.amount.std),
+                           ("Time", scalers.time.mean, scalers.time.std)],
+                          "column string, mean double, std double").write.mode("overwrite").parquet(f"{run}/scalers")
+    spark.createDataFrame([(source,)], "source string").write.mode("overwrite").parquet(f"{run}/source")
     scored = materialize(add_forest_probability(test, forest).select(
         F.col("Class").alias("is_fraud"), "fraud_probability",
         (F.col("fraud_probability") > 0.5).cast("int").alias("prediction")), "card_test_scores")
@@ -128,7 +132,7 @@ def card_benchmark(spark: SparkSession, tables_dir: str, n_trees: int = 200) ->
     df, source = load_card_table(spark, tables_dir)
     run = new_run_dir(spark, "card_benchmark")
     spark.createDataFrame([(source,)], "source string").write.mode("overwrite").parquet(f"{run}/source")
-    train, test, _ = _card_feature_sets(df)
+    train, test, _, _ = _card_feature_sets(df)
     train = materialize(train.select("Class", "features"), "card_train")
     counts = sampling.class_counts(train, "Class")
     if counts.get(1, 0) < 2:
