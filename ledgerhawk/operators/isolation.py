@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from ledgerhawk.functions import uniform_hash
 from ledgerhawk.operators.ordering import exact_quantile
 from ledgerhawk.session import ship_package
+from ledgerhawk.sources.sinks import materialize
 
 EULER_GAMMA = 0.5772156649
 
@@ -171,7 +172,7 @@ def fit_isolation_forest(df: DataFrame, features: str, key: Column, n_trees: int
             .orderBy("__u", "k").limit(pool_size))
     # the pool is bounded by n_trees * max_samples rows, so one ordered window over it is small
     pool = pool.withColumn("idx", F.row_number().over(Window.orderBy("__u", "k")) - 1).drop("__u")
-    pool = pool.checkpoint()
+    pool = materialize(pool, "isolation_pool")
     # each tree draws its psi pool positions without replacement from a generator seeded by
     # (seed, tree): a table of n_trees * psi (tree, position) pairs, never n_trees * pool rows
     def draw_positions(batches):

@@ -25,6 +25,7 @@ from ledgerhawk.operators import pipeline as pipe
 from ledgerhawk.operators import sampling
 from ledgerhawk.operators.isolation import IsolationForestModel, fit_isolation_forest
 from ledgerhawk.operators.scoring import add_anomaly_score, add_anomaly_score_fixed, add_hybrid_score
+from ledgerhawk.sources.sinks import materialize
 
 FOREST_DEFAULTS = {"n_trees": 200, "max_depth": 15, "min_instances": 2, "seed": 42}
 
@@ -92,7 +93,7 @@ class TransactionModel:
         state = pipe.fit_feature_state(train)
         feats = pipe.transform_features(train, state).select(
             "transaction_id", "received_at", "is_fraud", pipe.feature_array(state.feature_columns))
-        feats = stable_layout(feats, transaction_key()).checkpoint()
+        feats = materialize(stable_layout(feats, transaction_key()), "training_features")
         weights = sampling.weights_from_counts(sampling.class_counts(feats, "is_fraud")) if balanced else None
         weighted = sampling.add_class_weight(feats, "is_fraud", weights)
         forest = train_forest(weighted, n_trees=n_trees, max_depth=max_depth, min_instances=min_instances,

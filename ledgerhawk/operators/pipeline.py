@@ -21,6 +21,7 @@ from ledgerhawk.functions import amount_log
 from ledgerhawk.operators import features as feat
 from ledgerhawk.operators import preprocess as pre
 from ledgerhawk.operators.ordering import exact_quantile
+from ledgerhawk.sources.sinks import materialize as store
 
 BASE_FEATURES = [
     "amount_normalized", "hour_of_day", "day_of_week", "is_weekend", "is_night_transaction",
@@ -92,9 +93,9 @@ def fit_feature_state(history: DataFrame, windows=feat.DEFAULT_WINDOWS, percenti
     means = feat.fit_category_means(clean)
     pairs = feat.fit_location_profile(clean)
     if materialize:
-        codes = {c: t.checkpoint() for c, t in codes.items()}
-        means = means.checkpoint()
-        pairs = pairs.checkpoint()
+        codes = {c: store(t, f"codes_{c}") for c, t in codes.items()}
+        means = store(means, "category_means")
+        pairs = store(pairs, "location_pairs")
     return FeatureState(scaler.mean, scaler.std, p95, codes, means, pairs, tuple(windows), percentile,
                         BASE_FEATURES + behaviour_features(windows))
 

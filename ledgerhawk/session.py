@@ -72,9 +72,22 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{_base_dir(spark)}/ledgerhawk-runs/{name}/{uuid.uuid4().hex}"
 
 
+def code_fingerprint() -> str:
+    """Digest of the package sources, so artefacts saved by other code are not reused."""
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package_dir)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode("utf-8"))
+                    digest.update(fh.read())
+    return digest.hexdigest()[:16]
+
+
 def stable_dir(spark: SparkSession, kind: str, *keys: str) -> str:
-    """A folder named by a fingerprint of ``keys``, reused by later runs (e.g. saved models)."""
-    digest = hashlib.sha1("\x1f".join(keys).encode("utf-8")).hexdigest()[:16]
+    """A folder named by a fingerprint of ``keys`` and of the code, reused by later runs (saved models)."""
+    digest = hashlib.sha1("\x1f".join((code_fingerprint(),) + keys).encode("utf-8")).hexdigest()[:16]
     return f"{_base_dir(spark)}/ledgerhawk-{kind}/{digest}"
 
 
