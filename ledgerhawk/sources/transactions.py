@@ -54,3 +54,13 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
         else:
             out.append(F.col(name).try_cast(target).alias(name))
     return raw.select(*out)
+
+
+def table_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
+    """Column names only: a Parquet footer or the CSV header line; a missing path gives []."""
+    try:
+        if fmt == "csv":
+            return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+        return spark.read.format(fmt).load(path).columns
+    except Exception:
+        return []
