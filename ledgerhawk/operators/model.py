@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions import contributing_factors, risk_level
-from ledgerhawk.operators import pipeline as pipe
+from ledgerhawk.operators import transaction_features as pipe
 from ledgerhawk.operators import sampling
 from ledgerhawk.operators.isolation import IsolationForestModel, fit_isolation_forest
 from ledgerhawk.operators.scoring import add_anomaly_score, add_anomaly_score_fixed, add_hybrid_score

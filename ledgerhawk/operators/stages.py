@@ -18,7 +18,7 @@ from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhawk.operators import card as cd
-from ledgerhawk.operators import pipeline as pipe
+from ledgerhawk.operators import transaction_features as pipe
 from ledgerhawk.operators.features import DEFAULT_WINDOWS
 from ledgerhawk.operators.preprocess import ScalerState
 

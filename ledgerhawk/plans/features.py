@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerhawk.functions import (amount_is_round, amount_log, contributing_factors, day_of_week, hour_cos,
                                   hour_of_day, hour_sin, is_night, is_weekend, risk_level)
 from ledgerhawk.operators import features as feat
-from ledgerhawk.operators import pipeline as pipe
+from ledgerhawk.operators import transaction_features as pipe
 from ledgerhawk.operators import preprocess as pre
 from ledgerhawk.operators.ordering import approx_quantile, exact_quantile
 from ledgerhawk.plans.common import KEY_COLUMNS, split_history_recent, typed_payments

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.operators import evaluation as ev
-from ledgerhawk.operators import pipeline as pipe
+from ledgerhawk.operators import transaction_features as pipe
 from ledgerhawk.operators import sampling
 from ledgerhawk.operators.alerts import generate_alerts
 from ledgerhawk.operators.model import (TransactionModel, add_forest_probability, feature_importance,
@@ -56,13 +56,21 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.balanced_class_weights(train, "is_fraud")
 
 
-def model_dir(spark: SparkSession, tables_dir: str) -> str:
-    return stable_dir(spark, "models", "transaction", path_fingerprint(table_path(tables_dir, "payments")))
+def model_dir(spark: SparkSession, tables_dir: str, split_kind: str = "temporal") -> str:
+    kind = "transaction" if split_kind == "temporal" else f"transaction-{split_kind}"
+    return stable_dir(spark, "models", kind, path_fingerprint(table_path(tables_dir, "payments")))
 
 
-def fit_transaction_model(spark: SparkSession, tables_dir: str) -> tuple[TransactionModel, DataFrame]:
-    """Train on the temporal training rows; returns the model and the stored split."""
-    split = split_labelled(spark, tables_dir)
+def random_split_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled payments with a seeded stratified 80 / 20 split, stored once per run."""
+    df = labelled(typed_payments(spark, tables_dir))
+    return materialize(sampling.stratified_split(df, "is_fraud", KEY_COLUMNS, test_size=0.2, seed=42), "random_split")
+
+
+def fit_transaction_model(spark: SparkSession, tables_dir: str,
+                          split_kind: str = "temporal") -> tuple[TransactionModel, DataFrame]:
+    """Train on the training rows of a temporal or random stratified split; returns model and split."""
+    split = split_labelled(spark, tables_dir) if split_kind == "temporal" else random_split_labelled(spark, tables_dir)
     model = TransactionModel.fit(split.where(F.col("split") == "train").drop("split"))
     return model, split
 
@@ -85,9 +93,18 @@ def _test_scores(spark: SparkSession, tables_dir: str, model: TransactionModel,
 
 
 def train_transaction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit on training rows, save model and feature state, write held-out forest metrics."""
-    model, split = fit_transaction_model(spark, tables_dir)
-    model.save(model_dir(spark, tables_dir))
+    """Fit on the temporal training rows, save model and feature state, write held-out forest metrics."""
+    return train_and_report(spark, tables_dir, "temporal")
+
+
+def train_transaction_model_random(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same training on a seeded, class-stratified 80 / 20 random split."""
+    return train_and_report(spark, tables_dir, "random_stratified")
+
+
+def train_and_report(spark: SparkSession, tables_dir: str, split_kind: str) -> DataFrame:
+    model, split = fit_transaction_model(spark, tables_dir, split_kind)
+    model.save(model_dir(spark, tables_dir, split_kind))
     scored = materialize(_test_scores(spark, tables_dir, model, split).select(
         "is_fraud", "fraud_probability", "prediction"), "test_scores")
     metrics = (ev.binary_metrics(scored, [])
@@ -97,7 +114,7 @@ def train_transaction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.count_if(F.col("split") == "test").alias("test_rows"),
                        F.count_if((F.col("split") == "test") & (F.col("is_fraud") == 1)).alias("test_fraud"))
     out = counts.crossJoin(metrics).select(
-        F.lit("temporal").alias("split_kind"), "train_rows", "test_rows", "test_fraud", "accuracy", "precision",
+        F.lit(split_kind).alias("split_kind"), "train_rows", "test_rows", "test_fraud", "accuracy", "precision",
         "recall", "f1", "roc_auc", F.col("average_precision").alias("pr_auc"))
     return write_parquet(out, new_run_dir(spark, "model_metrics"))
 
