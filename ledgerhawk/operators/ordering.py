@@ -103,13 +103,20 @@ def running_sums(df: DataFrame, order_cols: list, sum_cols: list[str],
                        *[f"__off_{c}" for c in sum_cols])
 
 
-def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000) -> float | None:
+# Up to this many values the exact percentile aggregate, which holds every distinct
+# value of the column in one buffer, is cheaper than bracket-and-rank selection.
+EXACT_AGGREGATE_ROWS = 1_000_000
+
+
+def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000,
+                   aggregate_rows: int = EXACT_AGGREGATE_ROWS) -> float | None:
     """Linearly interpolated quantile (position q (n - 1)) of the non-NULL values of ``col``.
 
     Exact, without sorting or buffering the whole column: an approximate sketch
     brackets the two order statistics needed, then only the rows inside the bracket
     are ranked. The bracket is verified by counting; if it misses, every value is
-    ranked instead.
+    ranked instead. Inputs of at most ``aggregate_rows`` values (counted first) use
+    Spark's exact ``percentile`` aggregate, whose buffer that count bounds.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     eps = 2.0 / accuracy
@@ -119,6 +126,8 @@ def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000) ->
     n = int(row["n"])
     if n == 0:
         return None
+    if n <= aggregate_rows:
+        return float(values.agg(F.percentile("v", F.lit(q)).alias("p")).first()["p"])
     pos = q * (n - 1)
     k0 = int(math.floor(pos))
     k1 = min(k0 + 1, n - 1)
