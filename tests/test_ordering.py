@@ -58,3 +58,23 @@ def test_exact_quantile_matches_numpy(spark):
     assert exact_quantile(df.where("a is null"), "a", 0.5) is None
     small = spark.createDataFrame([(10.0,), (20.0,), (30.0,), (100.0,)], "a double")
     assert abs(exact_quantile(small, "a", 0.95) - 89.5) < 1e-9
+
+
+def test_layout_does_not_change_windows_or_splits(spark, odd_dir):
+    from ledgerhawk.operators import features as feat
+    from ledgerhawk.operators import sampling
+    from ledgerhawk.plans.common import typed_payments
+
+    typed = typed_payments(spark, odd_dir)
+    keys = ["transaction_id", "received_at"]
+    cols = [*keys, *feat.velocity_columns()]
+    a = feat.add_velocity(typed.repartition(3)).select(*cols).toPandas().drop_duplicates(keys)
+    b = feat.add_velocity(typed.repartition(11)).select(*cols).toPandas().drop_duplicates(keys)
+    a, b = (x.sort_values(keys).reset_index(drop=True) for x in (a, b))
+    assert a.equals(b)
+    order = [F.col("event_time").asc_nulls_last(), "transaction_id", "received_at"]
+    s1 = sampling.temporal_split(typed.where("is_fraud is not null").repartition(2), order)
+    s2 = sampling.temporal_split(typed.where("is_fraud is not null").repartition(9), order)
+    p1 = s1.select(*keys, "split").toPandas().sort_values(keys + ["split"]).reset_index(drop=True)
+    p2 = s2.select(*keys, "split").toPandas().sort_values(keys + ["split"]).reset_index(drop=True)
+    assert p1.equals(p2)
