@@ -122,9 +122,13 @@ def train_card_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("average_precision").alias("pr_auc"))
 
 
-def card_benchmark(spark: SparkSession, tables_dir: str, n_trees: int = 200) -> DataFrame:
-    """Forest (trained with SMOTE rows), isolation forest and their blend on the time-ordered holdout."""
-    df, source = load_card_table(spark, tables_dir)
+def card_benchmark(spark: SparkSession, tables_dir: str, n_trees: int = 200,
+                   fallback_rows: int = 284807) -> DataFrame:
+    """Forest (trained with SMOTE rows), isolation forest and their blend on the time-ordered holdout.
+
+    Without a valid card table, ``fallback_rows`` generated rows are used instead.
+    """
+    df, source = load_card_table(spark, tables_dir, n_rows=fallback_rows)
     run = new_run_dir(spark, "card_benchmark")
     spark.createDataFrame([(source,)], "source string").write.mode("overwrite").parquet(f"{run}/source")
     train, test, _, _ = _card_feature_sets(df)
