@@ -18,3 +18,23 @@ CASES = [
 @pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, odd_dir, name, job):
     assert_same(job(spark, odd_dir), duck(odd_dir), reference_sql(name))
+
+
+def _rank_window(con, value, q):
+    below, upto, n = con.execute(
+        "SELECT count(*) FILTER (WHERE a < ?), count(*) FILTER (WHERE a <= ?), count(*) FROM "
+        "(SELECT CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM payments) WHERE a IS NOT NULL",
+        [value, value]).fetchone()
+    import math
+    return below <= math.ceil((q + 0.001) * n) and upto >= math.floor((q - 0.001) * n)
+
+
+def test_approximate_amount_quantiles_within_rank_error(spark, odd_dir):
+    con = duck(odd_dir)
+    p95 = features.approx_amount_percentile(spark, odd_dir).first()["amount_p95_approx"]
+    assert _rank_window(con, p95, 0.95)
+    filled = features.approx_impute_amount(spark, odd_dir)
+    medians = {r[0] for r in filled.join(
+        spark.read.parquet(f"{odd_dir}/payments.parquet").where("amount is null or isnan(amount)")
+        .select("transaction_id", "received_at"), ["transaction_id", "received_at"]).select("amount_filled").collect()}
+    assert len(medians) == 1 and _rank_window(con, medians.pop(), 0.5)
