@@ -27,9 +27,6 @@ from ledgerhawk.operators.isolation import IsolationForestModel, fit_isolation_f
 from ledgerhawk.operators.scoring import add_anomaly_score, add_anomaly_score_fixed, add_hybrid_score
 from ledgerhawk.sources.sinks import materialize
 
-FOREST_DEFAULTS = {"n_trees": 200, "max_depth": 15, "min_instances": 2, "seed": 42}
-
-
 def stable_layout(df: DataFrame, key: Column, num_partitions: int | None = None) -> DataFrame:
     """Hash-partition by ``key`` and sort inside partitions: a layout fixed by the data alone."""
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerhawk.functions import amount_log
 from ledgerhawk.operators import features as feat
@@ -135,5 +134,3 @@ def add_missing_features(df: DataFrame, feature_columns: list[str]) -> DataFrame
             df = df.withColumn(c, F.lit(0.0))
     return df
 
-
-FEATURE_ARRAY_TYPE = T.ArrayType(T.DoubleType())

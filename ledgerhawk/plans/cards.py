@@ -20,9 +20,6 @@ from ledgerhawk.sources.sinks import materialize, write_csv, write_parquet
 from ledgerhawk.sources.tables import CARD_V_COLUMNS, TABLE_NAMES, read_table, table_path
 from ledgerhawk.sources.transactions import table_columns
 
-CARD_OUTPUT = ["Time"] + CARD_V_COLUMNS + ["Amount", "Class"]
-
-
 def detect_dataset_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dataset kind of each table from its column names (a schema-only read)."""
     rows = [(name, cd.dataset_type(table_columns(spark, table_path(tables_dir, name)))) for name in TABLE_NAMES]
