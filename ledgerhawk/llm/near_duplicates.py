@@ -6,7 +6,7 @@
    representative per class goes on.
 2. Classes that share a band key are compared by counting equal low bits, corrected
    for chance collisions. Pairs whose estimate is near or above the threshold join
-   classes into families; only a spanning forest of each comparison leaves the task.
+   classes into families; one row per member leaves each comparison.
 3. Inside a family, pairs are confirmed on full sets, best estimates first, and pairs
    that are already connected are skipped. Links that pass give the components.
 
@@ -98,29 +98,30 @@ def _root(parent: np.ndarray, i: int) -> int:
     return i
 
 
-def _join_pairs(size: int, pairs: tuple[np.ndarray, np.ndarray, np.ndarray], confirm=None) -> Iterator[tuple[int, int]]:
-    """Yield pairs that connect parts not yet connected, best estimates first."""
+def _joined(ids: pa.ChunkedArray, pairs: tuple[np.ndarray, np.ndarray, np.ndarray], confirm=None) -> pa.RecordBatch:
+    """Join members over their pairs, best estimates first, and link each one with the smallest id of its part.
+
+    Pairs whose ends are already joined need no confirmation.
+    """
     i, j, similar = pairs
     order = np.argsort(-similar, kind="stable")
     i, j = i[order], j[order]
-    parent = np.arange(size)
+    parent = np.arange(len(ids))
     while len(i):
         for a, b in zip(i[:2048].tolist(), j[:2048].tolist(), strict=True):
             ra, rb = _root(parent, a), _root(parent, b)
             if ra != rb and (confirm is None or confirm(a, b)):
                 parent[max(ra, rb)] = min(ra, rb)
-                yield a, b
         i, j = i[2048:], j[2048:]
         while (parent[parent] != parent).any():
             parent = parent[parent]
         apart = parent[i] != parent[j]
         i, j = i[apart], j[apart]
-
-
-def _links(ids: pa.ChunkedArray, found: list[tuple[int, int]], schema: pa.Schema) -> pa.RecordBatch:
-    at = np.array(found, dtype=np.int64).reshape(-1, 2)
-    ids = ids.combine_chunks()
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(at[:, 0])), ids.take(pa.array(at[:, 1]))], schema=schema)
+    ids = ids.to_numpy()
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, parent, ids)
+    linked = ids != least[parent]
+    return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(least[parent[linked]])], schema=_LINK)
 
 
 _LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -154,7 +155,7 @@ def _family_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for group in sorted_groups(batches, ["band", "left", "right"]):
         if group.num_rows > 1:
             pairs = near_pairs(binary_matrix(group["planes"], np.uint64))
-            yield _links(group["doc_id"], list(_join_pairs(group.num_rows, pairs)), _LINK)
+            yield _joined(group["doc_id"], pairs)
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +189,7 @@ def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 pairs = tuple(np.array([x]) for x in (0, 1, 1.0))
             else:
                 pairs = near_pairs(np.array([bit_planes(minima(s)) for s in sets]))
-            yield _links(group["doc_id"], list(_join_pairs(len(sets), pairs, linked)), _LINK)
+            yield _joined(group["doc_id"], pairs, linked)
 
 
 def _block_pairs(blocks: Column) -> Column:

@@ -8,8 +8,10 @@ doc_ids they come from and the place in it, so a file can be read and decoded al
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,67 +25,93 @@ from ledgerhawk.llm.words import Words, slices, string_column, text_bytes
 
 END_ID = 2
 #: Word pieces whose ids a Python worker remembers; it starts anew when there are more.
-REMEMBERED = 1_500_000
+REMEMBERED = 2_000_000
 _BLOCKS = ("part int, block int, ids_before long, n_ids long, doc_ids array<long>, lengths array<long>, "
            "words binary, offsets binary, escapes binary")
 
 
+#: Letters and signs of single bytes; letters of two bytes begin with 0xC3. An apostrophe can begin a piece with letters, so it isn't a sign here.
+_LETTER, _SIGN = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_SIGN[[*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+_LETTERS_ONLY = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+
+
+def _byte_symbols() -> str:
+    """The character that a byte-level vocabulary shows for each byte."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b) if b in plain else chr(next(others)) for b in range(256))
+
+
 class PieceEncoder:
     """Encodes many texts at once by encoding each distinct word piece once.
 
-    A byte-level tokenizer never joins what stands before a space and the space itself if a
-    visible character precedes it. Texts are cut there, and ids of pieces seen before are reused.
+    A byte-level tokenizer first cuts texts into runs of letters, digits or signs, each with the space before it. Texts
+    are cut at some of these places here too, and the ids of pieces seen before are reused. Pieces of letters only go
+    straight to the tokenizer's model, all others through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.symbols = _byte_symbols()
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.starts, self.sizes = np.zeros(1 << 16, dtype=np.int64), np.zeros(1 << 16, dtype=np.int64)
-        self.ids, self.used = np.zeros(1 << 18, dtype=np.uint32), 0
-
-    def _learn(self, prints: list[int], pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        first, total = len(self.known), int(sizes.sum())
-        while first + len(found) > len(self.starts):
-            self.starts, self.sizes = np.resize(self.starts, 2 * len(self.starts)), np.resize(self.sizes, 2 * len(self.sizes))
-        while self.used + total > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * len(self.ids))
-        self.ids[self.used:self.used + total] = [i for own in found for i in own]
-        self.sizes[first:first + len(found)] = sizes
-        self.starts[first:first + len(found)] = self.used + np.cumsum(sizes) - sizes
-        self.used += total
-        self.known.update(zip(prints, range(first, first + len(found)), strict=True))
+        self.prints, self.entries = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int32)
+        self.starts, self.sizes, self.ids = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.uint32)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
+        simple = [k for k, piece in enumerate(pieces) if _LETTERS_ONLY.fullmatch(piece)]
+        found: list[list[int]] = [[]] * len(pieces)
+        shown = b"\n".join([pieces[k] for k in simple]).decode("latin-1").translate(self.symbols).split(self.symbols[10])
+        for k, text in zip(simple, shown, strict=False):
+            found[k] = [token.id for token in self.model.tokenize(text)]
+        others = sorted(set(range(len(pieces))) - set(simple))
+        for k, own in zip(others, self.tokenizer.encode_batch([pieces[k].decode() for k in others], add_special_tokens=False), strict=True):
+            found[k] = own.ids
+        return found
+
+    def _known(self, prints: np.ndarray, pieces: Words, example: np.ndarray) -> np.ndarray:
+        """The entry of each distinct piece; new ones are encoded first. ``prints`` are sorted."""
+        if len(self.prints) + len(prints) > REMEMBERED:
+            self.clear()
+        at = np.searchsorted(self.prints, prints)
+        seen = np.zeros(len(prints), dtype=bool)
+        inside = at < len(self.prints)
+        seen[inside] = self.prints[at[inside]] == prints[inside]
+        new = np.flatnonzero(~seen)
+        if len(new):
+            found = self._encode_pieces([pieces.word(k) for k in example[new].tolist()])
+            sizes = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
+            self.entries = np.insert(self.entries, at[new], np.arange(len(self.starts), len(self.starts) + len(new), dtype=np.int32))
+            self.prints = np.insert(self.prints, at[new], prints[new])
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes, dtype=np.int32) - sizes)
+            self.sizes = np.append(self.sizes, sizes)
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum())))
+            at = np.searchsorted(self.prints, prints)
+        return self.entries[at]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, each followed by the end id, and their lengths."""
         data, offsets = text_bytes(texts)
-        visible = (data > 0x20) & (data < 0x7F)
-        visible[1:] |= (data[1:] >= 0x80) & (data[:-1] == 0xC3)
+        letter = _LETTER[data]
+        letter[1:] |= (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7) & (data[:-1] == 0xC3)
         cut = np.zeros(len(data) + 1, dtype=bool)
-        cut[1:-1] = (data[1:] == 0x20) & visible[:-1]
-        filled = offsets[:-1][offsets[1:] > offsets[:-1]]
-        cut[filled] = True
+        cut[1:-1] = ((data[1:] == 0x20) & (letter | _SIGN[data])[:-1]) | (letter[:-1] & _SIGN[data[1:]])
+        cut[offsets[:-1]] = True
         cut[-1] = False
         starts = np.flatnonzero(cut)
         pieces = Words(data, offsets, starts, np.append(starts[1:], len(data))[:len(starts)], np.searchsorted(starts, offsets))
-        prints, first, inverse = np.unique(pieces.hashes(), return_index=True, return_inverse=True)
-        if len(self.known) + len(prints) > REMEMBERED:
-            self.clear()
-        prints = prints.tolist()
-        new = [k for k, p in enumerate(prints) if p not in self.known]
-        if new:
-            self._learn([prints[k] for k in new], [pieces.word(first[k]).decode() for k in new])
-        entry = np.fromiter(map(self.known.__getitem__, prints), dtype=np.int64, count=len(prints))[inverse]
-        sizes = self.sizes[entry]
-        total = np.append(0, np.cumsum(sizes))
-        ids = self.ids[np.repeat(self.starts[entry] - total[:-1], sizes) + np.arange(total[-1])]
-        ends = total[pieces.first[1:]]
+        prints, example, inverse = np.unique(pieces.hashes(), return_index=True, return_inverse=True)
+        entry = self._known(prints, pieces, example)
+        sizes = self.sizes[entry][inverse]
+        total = np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32))
+        ids = self.ids[np.repeat(self.starts[entry][inverse] - total[:-1], sizes) + np.arange(total[-1], dtype=np.int32)]
+        ends = total[pieces.first[1:]].astype(np.int64)
         return np.insert(ids, ends, END_ID), np.diff(ends, prepend=0) + 1
 
 

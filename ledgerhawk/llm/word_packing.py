@@ -14,6 +14,17 @@ BLOCK = 1024
 WIDTHS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 COUNTS = 60 // WIDTHS
 ESCAPE = 15
+#: A selector isn't tried if fewer than this share of the values are narrow enough for it.
+FEW = 0.2
+_SMALL = np.frexp(np.arange(1 << 16, dtype=np.float64))[1].astype(np.int16)
+
+
+def _bit_lengths(values: np.ndarray) -> np.ndarray:
+    if not len(values) or values.max() < len(_SMALL):
+        return _SMALL[values]
+    width = np.frexp(values.astype(np.float64))[1].astype(np.int16)
+    width[values >= 1 << 60] = 64
+    return width
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -22,12 +33,13 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     blocks = -(-size // BLOCK)
     padded = np.zeros(blocks * BLOCK + 60, dtype=np.uint64)
     padded[:size] = values
-    width = np.frexp(padded[:blocks * BLOCK].astype(np.float64))[1].astype(np.int16).reshape(blocks, BLOCK)
-    width[width > 60] = 64
+    width = _bit_lengths(padded[:blocks * BLOCK]).reshape(blocks, BLOCK)
     place = np.arange(BLOCK, dtype=np.int16)
     left = np.minimum(BLOCK, size - np.arange(blocks) * BLOCK).astype(np.int16)[:, None] - place
     choice = np.full((blocks, BLOCK), ESCAPE, dtype=np.uint8)
     for k, (bits, count) in enumerate(zip(WIDTHS.tolist(), COUNTS.tolist(), strict=True)):
+        if k and np.count_nonzero(width <= bits) < FEW * width.size:
+            continue
         wide = np.where(width > bits, place, np.int16(BLOCK))
         run = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1] - place
         choice[run >= np.minimum(left, count)] = k
