@@ -58,6 +58,13 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_ids", "held_out", "sizes", "tokens", "size", "words", "counts"])
 
 
+def _to_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the results for the words of each block into one row."""
+    for group in sorted_groups(batches, ["block"]):
+        yield pa.RecordBatch.from_arrays([group["block"].combine_chunks()[:1], *(pa.array([group[c].to_numpy().tobytes()], pa.binary()) for c in ("n", "score"))],
+                                         names=["block", "n", "score"])
+
+
 def _learnt_lattice(words: DataFrame, tokenizer_json: str) -> PieceLattice:
     """Fit piece scores with one step of expectation maximisation.
 
@@ -123,20 +130,16 @@ def score_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     scored = stored(words.mapInArrow(score_words, "word string, n long, score double"))
     answers = uses.join(scored, F.col("words") == F.col("word")).select("block", "place", "n", "score")
-    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("doc_ids", "array<long>"), ("held_out", "array<boolean>"), ("sizes", "array<int>"), ("tokens", "binary"), ("size", "long"))]
-    together = (
-        answers.select("block", "place", "n", "score", *nothing)
-        .union(blocks.select("block", F.lit(-1), F.lit(0), F.lit(0.0), "doc_ids", "held_out", "sizes", "tokens", "size"))
-        .repartition("block").sortWithinPartitions("block", "place")
-    )
+    tables = (answers.repartition("block").sortWithinPartitions("block", "place")
+              .mapInArrow(_to_tables, "block long, n binary, score binary"))
+    together = blocks.drop("words", "counts").join(tables, "block", "left")
     smooth = np.log10(total + 0.5 * (known + 1)) if total else np.log10(0.5)
     end_base, end_score = np.log10(texts + 0.5) - smooth, np.log10((texts + 0.5) / (total + 1))
     word_share = np.log10(max(total - texts, 0) + 0.5) - np.log10(total + 1)
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["block"]):
-            head = group.slice(0, 1).select(["doc_ids", "held_out", "sizes", "tokens", "size"]).to_pylist()[0]
-            n, score = group["n"].to_numpy()[1:], group["score"].to_numpy()[1:]
+        for head in (row for batch in batches for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist()):
+            n, score = np.frombuffer(head["n"] or b"", dtype=np.int64), np.frombuffer(head["score"] or b"", dtype=np.float64)
             tokens = np.frombuffer(pa.decompress(head["tokens"], decompressed_size=4 * head["size"], codec="zstd", asbytes=True), dtype=np.uint32)
             sizes = np.array(head["sizes"], dtype=np.int64)
             owner = np.repeat(np.arange(len(sizes)), sizes)
