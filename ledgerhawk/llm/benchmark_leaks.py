@@ -2,8 +2,9 @@
 
 The test items are the index, and every passage of every document is a query. Scores are
 shares of an item's score against itself, so one threshold fits all items. Common words
-whose sum can't reach the threshold for any item start no search; for the other passages, the
-largest weights per block of items tell which blocks to score at all.
+whose sum can't reach the threshold for any item start no search: a passage is only looked at if its rarer
+words, with all common words of some item added, could reach it. Then the largest weights per block of
+items tell which blocks to score.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ class ItemIndex:
 
     terms: HashIndex
     rare: np.ndarray                 # terms that can start a search
+    common: np.ndarray               # per item, what its other terms add up to
     rows: np.ndarray                 # first posting of each term, and the end
     items: np.ndarray
     weights: np.ndarray
@@ -87,7 +89,7 @@ def build_index(ids: list, texts: list[str | None]) -> ItemIndex | None:
     block_term = block_pairs // (blocks.max() + 1)
     cut = [len(w) - max(1, len(w) // 4) for w in each]
     return ItemIndex(
-        HashIndex(keys), rare, rows, item, weight, np.searchsorted(block_term, np.arange(len(keys) + 1)), blocks[first],
+        HashIndex(keys), rare, reached, rows, item, weight, np.searchsorted(block_term, np.arange(len(keys) + 1)), blocks[first],
         np.maximum.reduceat(weight, first), [_part(w[:c]) for w, c in zip(each, cut, strict=True)],
         [_part(w[c:]) for w, c in zip(each, cut, strict=True)], ids, 2 * int(sizes.max()))
 
@@ -109,25 +111,34 @@ def search(index: ItemIndex, terms: np.ndarray) -> list[tuple[int, float]]:
     return [(int(i), float(score[i])) for i in np.flatnonzero(score >= LEAST_SCORE - 1e-9)]
 
 
+def promising_passages(index: ItemIndex, terms: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The passages of some texts whose rarer terms leave the threshold in reach, as text and place numbers.
+
+    A passage begins every half passage length, so each item lies within one.
+    """
+    at = np.flatnonzero((terms >= 0) & index.rare[terms])
+    text = np.searchsorted(first, at, side="right") - 1
+    place = (at - first[text]) // (index.passage // 2)
+    places, kinds = len(terms) + 1, len(index.rare)
+    inner = place > 0
+    code = np.concatenate((text * places + place, (text * places + place - 1)[inner]))
+    pairs = np.unique(code * kinds + np.concatenate((terms[at], terms[at][inner])))
+    code, term = pairs // kinds, pairs % kinds
+    size = index.rows[term + 1] - index.rows[term]
+    ends = np.cumsum(size)
+    posting = np.repeat(index.rows[term] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+    items = len(index.ids)
+    found, inverse = np.unique(np.repeat(code, size) * items + index.items[posting], return_inverse=True)
+    score = np.bincount(inverse, index.weights[posting], len(found)) + index.common[found % items]
+    code = np.unique(found[score >= LEAST_SCORE - 1e-9] // items)
+    return code // places, code % places
+
+
 def _leaks(index: ItemIndex, words: np.ndarray, terms: np.ndarray) -> dict[int, float]:
-    """Items that leak into one document, with the best score of its passages."""
-    found: dict[int, float] = {}
-    step = index.passage // 2
-    starts = np.flatnonzero((terms >= 0) & index.rare[terms])
-    places = np.unique(np.concatenate((starts // step, starts // step - 1)))
-    for place in places[places >= 0].tolist() if len(words) > step else [0]:
-        passage = slice(place * step, place * step + index.passage)
-        own = np.unique(terms[passage])
-        own = own[own >= 0]
-        if not len(own):
-            continue
-        hits = search(index, own)
-        if hits:
-            here = words[passage]
-            for item, score in hits:
-                if _held(index.question[item], here) >= LEAST_QUESTION and _held(index.answer[item], here) >= LEAST_ANSWER:
-                    found[item] = max(score, found.get(item, 0.0))
-    return found
+    """Items that leak into one passage, with their scores."""
+    own = np.unique(terms[terms >= 0])
+    return {item: score for item, score in search(index, own)
+            if _held(index.question[item], words) >= LEAST_QUESTION and _held(index.answer[item], words) >= LEAST_ANSWER}
 
 
 def _held(wanted: tuple[int, np.ndarray], words: np.ndarray) -> float:
@@ -170,11 +181,13 @@ def _search_all(docs: DataFrame, index: ItemIndex | None) -> DataFrame:
                 words = split_words(texts[part], SIGNS)
                 hashes = words.hashes()
                 terms = index.terms.find(hashes)
-                before = np.append(0, np.cumsum((terms >= 0) & index.rare[terms]))[words.first]
-                rows = []
-                for k in np.flatnonzero(np.diff(before)).tolist():
-                    own = slice(words.first[k], words.first[k + 1])
-                    rows += [(part.start + k, index.ids[i], s) for i, s in _leaks(index, hashes[own], terms[own]).items()]
+                best: dict[tuple[int, int], float] = {}
+                for text, place in zip(*(x.tolist() for x in promising_passages(index, terms, words.first)), strict=True):
+                    start = words.first[text] + place * (index.passage // 2)
+                    own = slice(start, min(start + index.passage, words.first[text + 1]))
+                    for item, score in _leaks(index, hashes[own], terms[own]).items():
+                        best[text, item] = max(score, best.get((text, item), 0.0))
+                rows = [(part.start + text, index.ids[item], score) for (text, item), score in best.items()]
                 if rows:
                     at, item, score = zip(*rows, strict=True)
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), pa.array(item, pa.int64()), pa.array(score, pa.float64())],

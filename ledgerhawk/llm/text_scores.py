@@ -1,6 +1,6 @@
 """Language-model scores of whole texts, from corpus-wide word counts and a piece lattice.
 
-Documents are turned into blocks of about two million words, each with a list of its distinct
+Documents are turned into blocks of about five million words, each with a list of its distinct
 words. Only these lists travel: they are summed to corpus counts, every distinct word is
 scored once, and the results return to the blocks that hold the word. A very common word is
 one row per block, however many documents use it.
@@ -19,7 +19,7 @@ from ledgerhawk.llm.piece_lattice import PieceLattice, vocabulary_pieces
 from ledgerhawk.llm.storage import prepare, sorted_groups, stored
 from ledgerhawk.llm.words import slices, split_words, string_column
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 28 << 20
 #: Documents whose remainder is 1 are held out; all others are learnt from.
 FOLDS, HELD_OUT_FOLD = 5, 1
 #: Taken off the count of every word; what this frees is shared out by the pieces.
