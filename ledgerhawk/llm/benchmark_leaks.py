@@ -21,6 +21,8 @@ from ledgerhawk.llm.storage import prepare, stored
 from ledgerhawk.llm.words import SIGNS, HashIndex, mix, slices, split_words, string_column
 
 LEAST_SCORE = 0.5
+#: What the common words of an item may add up to; the rest must come from rarer ones.
+COMMON_SCORE = 0.2
 #: Shares of an item's five-word sequences, before and in its last quarter, that the passage must hold.
 LEAST_QUESTION, LEAST_ANSWER = 0.5, 0.5
 K1, B = 1.2, 0.75
@@ -80,7 +82,7 @@ def build_index(ids: list, texts: list[str | None]) -> ItemIndex | None:
     reached, rare = np.zeros(len(each)), np.ones(len(keys), dtype=bool)
     for t in np.argsort(-df, kind="stable").tolist():
         own = slice(rows[t], rows[t + 1])
-        if (reached[item[own]] + weight[own] < LEAST_SCORE).all():
+        if (reached[item[own]] + weight[own] < COMMON_SCORE).all():
             reached[item[own]] += weight[own]
             rare[t] = False
 
@@ -95,7 +97,10 @@ def build_index(ids: list, texts: list[str | None]) -> ItemIndex | None:
 
 
 def _postings(rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.arange(rows[t], rows[t + 1]) for t in terms.tolist()])
+    """The places of all postings of some terms."""
+    size = rows[terms + 1] - rows[terms]
+    ends = np.cumsum(size)
+    return np.repeat(rows[terms] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def search(index: ItemIndex, terms: np.ndarray) -> list[tuple[int, float]]:
@@ -124,11 +129,8 @@ def promising_passages(index: ItemIndex, terms: np.ndarray, first: np.ndarray) -
     code = np.concatenate((text * places + place, (text * places + place - 1)[inner]))
     pairs = np.unique(code * kinds + np.concatenate((terms[at], terms[at][inner])))
     code, term = pairs // kinds, pairs % kinds
-    size = index.rows[term + 1] - index.rows[term]
-    ends = np.cumsum(size)
-    posting = np.repeat(index.rows[term] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
-    items = len(index.ids)
-    found, inverse = np.unique(np.repeat(code, size) * items + index.items[posting], return_inverse=True)
+    posting, items = _postings(index.rows, term), len(index.ids)
+    found, inverse = np.unique(np.repeat(code, index.rows[term + 1] - index.rows[term]) * items + index.items[posting], return_inverse=True)
     score = np.bincount(inverse, index.weights[posting], len(found)) + index.common[found % items]
     code = np.unique(found[score >= LEAST_SCORE - 1e-9] // items)
     return code // places, code % places
