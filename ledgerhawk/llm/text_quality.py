@@ -94,7 +94,7 @@ class NgramModel:
 
 def _looked_up(table: tuple[HashIndex, np.ndarray], keys: np.ndarray) -> np.ndarray:
     at = table[0].find(keys.astype(np.uint64))
-    return np.where(at >= 0, table[1][at], np.nan)
+    return np.append(table[1], np.nan)[at]      # -1, for what isn't there, is the last entry
 
 
 def _discounted(counts: DataFrame, context: list[str]) -> DataFrame:
