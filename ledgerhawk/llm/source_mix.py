@@ -28,14 +28,22 @@ SLOTS = 1024
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """Choose how many documents of each length to take so that they add up to ``budget``.
 
-    At most ``counts`` of each length are taken. All lengths first give their even share, then
-    the longest ones that fit, and bounded-knapsack dynamic programming places the last words. The
-    sum is the largest one not above the budget that these last steps can reach.
+    At most ``counts`` of each length are taken. All lengths first give their even share, then the longest ones
+    that fit, and bounded-knapsack dynamic programming places the last words. If a gap is left, the last 50,000 words are
+    placed anew without even shares. The sum is never above the budget.
     """
+    even = _fit_after_share(lengths, counts, budget, budget)
+    if np.dot(even, lengths) == budget:
+        return even
+    free = _fit_after_share(lengths, counts, budget, max(0, budget - EXACT_WORDS))
+    return max(even, free, key=lambda taken: np.dot(taken, lengths))
+
+
+def _fit_after_share(lengths: np.ndarray, counts: np.ndarray, budget: int, shared: int) -> np.ndarray:
     order = np.argsort(-lengths, kind="stable")
     lengths, counts = lengths[order].astype(object), counts[order].astype(object)
     everything = sum(lengths * counts)
-    taken = np.array([int(c) * budget // everything if everything else 0 for c in counts], dtype=object)
+    taken = np.array([int(c) * shared // everything if everything else 0 for c in counts], dtype=object)
     left = budget - sum(lengths * taken)
     for k, length in enumerate(lengths):
         if left <= EXACT_WORDS:
