@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: yyyy-MM-dd HH:mm:ss, a T allowed for the space, an
 # optional fraction of 1-6 digits; year 0000 does not exist and is rejected.
-EVENT_TIME_REGEX = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_REGEX = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _c(col) -> Column:

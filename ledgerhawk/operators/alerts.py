@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhawk.functions import risk_level
 from ledgerhawk.operators.ordering import exact_quantile, rank_rows
 
 STATUSES = ["open", "investigating", "confirmed_fraud", "false_positive", "dismissed"]
@@ -22,11 +23,6 @@ ALERT_COLUMNS = ["alert_id", "transaction_id", "risk_level", "hybrid_score", "cr
                  "analyst_notes"]
 
 
-def alert_level(score) -> F.Column:
-    s = F.col(score) if isinstance(score, str) else score
-    return F.when(s >= F.lit(0.7), F.lit("critical")).otherwise(F.lit("high"))
-
-
 def generate_alerts(scored: DataFrame, threshold: float = DEFAULT_ALERT_THRESHOLD,
                     created_at: str = "scored_at", first_number: int = 1,
                     order_cols: list | None = None) -> DataFrame:
@@ -42,7 +38,7 @@ def generate_alerts(scored: DataFrame, threshold: float = DEFAULT_ALERT_THRESHOL
     return ranked.select(
         F.format_string(ALERT_ID_FORMAT, number).alias("alert_id"),
         "transaction_id",
-        alert_level("hybrid_score").alias("risk_level"),
+        risk_level("hybrid_score").alias("risk_level"),
         "hybrid_score",
         F.col(created_at).alias("created_at"),
         F.lit("open").alias("status"),

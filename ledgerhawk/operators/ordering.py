@@ -103,20 +103,14 @@ def running_sums(df: DataFrame, order_cols: list, sum_cols: list[str],
                        *[f"__off_{c}" for c in sum_cols])
 
 
-# Up to this many values the exact percentile aggregate, which holds every distinct
-# value of the column in one buffer, is cheaper than bracket-and-rank selection.
-EXACT_AGGREGATE_ROWS = 1_000_000
-
-
-def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000,
-                   aggregate_rows: int = EXACT_AGGREGATE_ROWS) -> float | None:
+def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000) -> float | None:
     """Linearly interpolated quantile (position q (n - 1)) of the non-NULL values of ``col``.
 
     Exact, without sorting or buffering the whole column: an approximate sketch
-    brackets the two order statistics needed, then only the rows inside the bracket
-    are ranked. The bracket is verified by counting; if it misses, every value is
-    ranked instead. Inputs of at most ``aggregate_rows`` values (counted first) use
-    Spark's exact ``percentile`` aggregate, whose buffer that count bounds.
+    brackets the two order statistics needed, the rows inside the bracket are counted
+    per distinct value, and running sums of these counts give the two values. A value
+    that many rows share is one row after the counting. The bracket is verified by
+    counts; if it misses, all values take part.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     eps = 2.0 / accuracy
@@ -126,8 +120,6 @@ def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000,
     n = int(row["n"])
     if n == 0:
         return None
-    if n <= aggregate_rows:
-        return float(values.agg(F.percentile("v", F.lit(q)).alias("p")).first()["p"])
     pos = q * (n - 1)
     k0 = int(math.floor(pos))
     k1 = min(k0 + 1, n - 1)
@@ -140,11 +132,9 @@ def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000,
         window = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
     else:
         window, below = values, 0
-    ranked = rank_rows(window, ["v"], out="r")
-    picked = {int(r["r"]): float(r["v"]) for r in
-              ranked.where(F.col("r").isin(k0 - below, k1 - below)).select("r", "v").collect()}
-    x0 = picked[k0 - below]
-    x1 = picked.get(k1 - below, x0)
+    upto = running_sums(window.groupBy("v").agg(F.count(F.lit(1)).alias("n")), ["v"], ["n"])
+    r0, r1 = (F.min(F.when(F.col("n_cum") > k - below, F.col("v"))) for k in (k0, k1))
+    x0, x1 = upto.agg(r0, r1).first()
     # the same two-sided linear interpolation as NumPy's default percentile
     if frac >= 0.5:
         return x1 - (x1 - x0) * (1.0 - frac)

@@ -26,18 +26,20 @@ def detect_dataset_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, dataset_type string")
 
 
+def read_card_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed card table; a missing path or missing columns are errors."""
+    raw = spark.read.parquet(table_path(tables_dir, "card_records"))
+    if not cd.is_card_table(raw.columns):
+        raise ValueError(f"card_records lacks columns of a card table: {raw.columns}")
+    keep = ["Time"] + cd.present_v_columns(raw) + ["Amount", "Class"]
+    return raw.select(*[F.col(c).cast("int" if c == "Class" else "double").alias(c) for c in keep])
+
+
 def load_card_table(spark: SparkSession, tables_dir: str, n_rows: int = 284807,
                     fraud_rate: float = 0.00172, seed: int = 42) -> tuple[DataFrame, str]:
-    """The card table if it exists and has the required columns, else a generated one."""
-    path = table_path(tables_dir, "card_records")
-    try:
-        raw = spark.read.parquet(path)
-        if cd.is_card_table(raw.columns):
-            keep = ["Time"] + cd.present_v_columns(raw) + ["Amount", "Class"]
-            typed = raw.select(*[F.col(c).cast("int" if c == "Class" else "double").alias(c) for c in keep])
-            return typed, "file"
-    except Exception:
-        pass
+    """The card table, or a generated one if the path is missing or lacks the required columns."""
+    if cd.is_card_table(table_columns(spark, table_path(tables_dir, "card_records"))):
+        return read_card_rows(spark, tables_dir), "file"
     return generate_card_table(spark, n_rows, fraud_rate, seed), "generated"
 
 
@@ -55,7 +57,7 @@ def card_elapsed_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preprocess_card_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """32 features per card row, scalers fitted on all rows."""
-    df, _ = load_card_table(spark, tables_dir)
+    df = read_card_rows(spark, tables_dir)
     scalers = cd.fit_card_scalers(df)
     return cd.card_features(df, scalers).select("Class", "features")
 
@@ -92,7 +94,7 @@ def _row_key():
 
 def train_card_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest on the time-ordered 80% (no oversampling), metrics on the rest; model saved."""
-    df, source = load_card_table(spark, tables_dir)
+    df, source = read_card_rows(spark, tables_dir), "file"
     train, test, names, scalers = _card_feature_sets(df)
     train = materialize(stable_layout(train.select("Class", "features"), _row_key()), "card_train")
     weights = sampling.weights_from_counts(sampling.class_counts(train, "Class"))

@@ -260,8 +260,8 @@ def latest_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per customer: payments, labelled fraud rate, amount statistics, places and night share."""
-    df = typed_payments(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    """Per customer, over the latest delivery of each payment: payments, labelled fraud rate, amount statistics, places and night share."""
+    df = latest_payments(spark, tables_dir).where(F.col("customer_id").isNotNull())
     return df.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("payments"),
         F.count("is_fraud").alias("labelled"),

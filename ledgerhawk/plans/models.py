@@ -120,19 +120,19 @@ def train_and_report(spark: SparkSession, tables_dir: str, split_kind: str) -> D
 
 
 def random_forest_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = saved_transaction_model(spark, tables_dir)
-    scored = _test_scores(spark, tables_dir, model, split_labelled(spark, tables_dir))
+    model, split = fit_transaction_model(spark, tables_dir)
+    scored = _test_scores(spark, tables_dir, model, split)
     return scored.select(*KEY_COLUMNS, "is_fraud", "fraud_probability", "prediction")
 
 
 def isolation_forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = saved_transaction_model(spark, tables_dir)
-    scored = _test_scores(spark, tables_dir, model, split_labelled(spark, tables_dir))
+    model, split = fit_transaction_model(spark, tables_dir)
+    scored = _test_scores(spark, tables_dir, model, split)
     return scored.select(*KEY_COLUMNS, "anomaly_raw")
 
 
 def feature_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = saved_transaction_model(spark, tables_dir)
+    model, _ = fit_transaction_model(spark, tables_dir)
     return feature_importance(model.forest, model.state.feature_columns)
 
 
@@ -181,18 +181,18 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'model_roundtrip')}/model"
     model.save(path)
     reloaded = TransactionModel.load(spark, path)
-    recent = materialize(recent_payments(spark, tables_dir), "recent")
+    # repeated deliveries can differ in their features, so each row is paired by its own number
+    numbered = recent_payments(spark, tables_dir).withColumn("row_number", F.monotonically_increasing_id())
+    recent = materialize(numbered, "recent")
+    feats = materialize(model.features(recent).select("row_number", *KEY_COLUMNS, "features"), "roundtrip_features")
 
     def probe(m: TransactionModel, tag: str) -> DataFrame:
-        feats = m.features(recent)
         out = add_forest_probability(feats, m.forest).withColumn(
             "anomaly_raw", m.isolation.decision_column(F.col("features")))
-        return out.select(*KEY_COLUMNS, "features", F.col("fraud_probability").alias(f"fraud_probability_{tag}"),
+        return out.select("row_number", *KEY_COLUMNS, F.col("fraud_probability").alias(f"fraud_probability_{tag}"),
                           F.col("anomaly_raw").alias(f"anomaly_raw_{tag}"))
 
-    # repeated deliveries are copies with equal features: pair one copy per key, then restore copies
-    before = materialize(probe(model, "before"), "roundtrip_before").dropDuplicates(KEY_COLUMNS).drop("features")
-    after = materialize(probe(reloaded, "after"), "roundtrip_after").dropDuplicates(KEY_COLUMNS).drop("features")
-    return recent.select(*KEY_COLUMNS).join(before.join(after, KEY_COLUMNS), KEY_COLUMNS).select(
+    after = probe(reloaded, "after").drop(*KEY_COLUMNS)
+    return probe(model, "before").join(after, "row_number").select(
         *KEY_COLUMNS, "fraud_probability_before", "fraud_probability_after", "anomaly_raw_before",
         "anomaly_raw_after")

@@ -19,16 +19,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
         else df.sparkSession.read.parquet(path)
 
 
+# Without these, text formats keep milliseconds only.
+TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Headered CSV; read back with the same schema so types survive the round trip."""
-    df.write.mode(mode).option("header", True).csv(path)
-    return df.sparkSession.read.option("header", True).schema(df.schema).csv(path)
+    df.write.mode(mode).options(header=True, **TIME_OPTIONS).csv(path)
+    return df.sparkSession.read.options(header=True, **TIME_OPTIONS).schema(df.schema).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """One JSON object per line; read back with the same schema."""
-    df.write.mode(mode).json(path)
-    return df.sparkSession.read.schema(df.schema).json(path)
+    df.write.mode(mode).options(**TIME_OPTIONS).json(path)
+    return df.sparkSession.read.options(**TIME_OPTIONS).schema(df.schema).json(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

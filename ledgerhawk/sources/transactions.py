@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,5 +63,7 @@ def table_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[
         if fmt == "csv":
             return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
         return spark.read.format(fmt).load(path).columns
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []

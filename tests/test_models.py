@@ -128,8 +128,25 @@ def test_generators_are_layout_independent(spark, small_dir):
     assert int(pa["is_fraud"].sum()) == 10 and pa["transaction_id"].is_unique and len(pa) == 500
     legit = pa[pa["is_fraud"] == 0]
     assert (legit["amount"] >= 0.5).all()
-    fraud_hours = pa[pa["is_fraud"] == 1]["timestamp"].dt.hour
-    assert fraud_hours.notna().all()
+    assert legit["timestamp"].dt.hour.notna().all() and (legit["transaction_type"].isin(["purchase", "payment"])).all()
     card = generate_card_table(spark, n_rows=2000, fraud_rate=0.00172, seed=42).toPandas()
     assert int(card["Class"].sum()) == 10 and card["Time"].is_monotonic_increasing
     assert os.path.isdir(small_dir)
+
+
+def test_generated_fraud_follows_its_patterns(spark, small_dir):
+    customers = read_table(spark, small_dir, "customer_profiles")
+    cats, cities = read_table(spark, small_dir, "category_profiles"), read_table(spark, small_dir, "cities")
+    rows = generate_transactions(customers, cats, cities, n_rows=500, fraud_rate=0.2, seed=7).where("is_fraud = 1")
+    rows = rows.join(cities, rows["location"] == cities["city"]).join(cats, "merchant_category").join(customers, "customer_id").toPandas()
+    unused = [c not in own for c, own in zip(rows["merchant_category"], rows["usual_categories"])]
+    patterns = {
+        "high_amount": (rows["risk_tier"] == "elevated") & (rows["amount"] >= 100),
+        "foreign_location": rows["is_foreign"],
+        "unusual_time": rows["timestamp"].dt.hour.between(1, 4),
+        "rapid_fire": (rows["channel"] == "online") & rows["amount"].between(5, 100),
+        "category_anomaly": unused,
+    }
+    assert len(rows) == 100
+    assert np.logical_or.reduce(list(patterns.values())).all()
+    assert all(np.sum(fits) >= 20 for fits in patterns.values())

@@ -52,9 +52,11 @@ def test_exact_quantile_matches_numpy(spark):
     vals = np.round(rng.lognormal(3, 1, 4001), 2)
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "a double")
     for q in (0.5, 0.95, 0.0, 1.0):
-        for limit in (0, 10_000):
-            got = exact_quantile(df, "a", q, aggregate_rows=limit)
-            assert abs(got - float(np.percentile(vals, q * 100))) < 1e-9
+        assert abs(exact_quantile(df, "a", q) - float(np.percentile(vals, q * 100))) < 1e-9
+    tied = np.where(rng.random(4001) < 0.9, 7.5, vals)
+    for q in (0.02, 0.5, 0.951, 0.99):
+        got = exact_quantile(spark.createDataFrame([(float(v),) for v in tied], "a double"), "a", q)
+        assert abs(got - float(np.percentile(tied, q * 100))) < 1e-9
     assert exact_quantile(df.where("a is null"), "a", 0.5) is None
     small = spark.createDataFrame([(10.0,), (20.0,), (30.0,), (100.0,)], "a double")
     assert abs(exact_quantile(small, "a", 0.95) - 89.5) < 1e-9

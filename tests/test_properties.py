@@ -29,5 +29,5 @@ def test_rank_is_the_sorted_position(spark, rows, parts):
 def test_quantile_selection_matches_numpy(spark, values, q):
     df = spark.createDataFrame([(v,) for v in values], "x double").withColumn("x", F.col("x"))
     expected = float(np.percentile(values, q * 100))
-    got = exact_quantile(df, "x", q, accuracy=50, aggregate_rows=0)
+    got = exact_quantile(df, "x", q, accuracy=50)
     assert abs(got - expected) <= 1e-9 * max(1.0, abs(expected))

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerhawk.functions.columns import parse_event_time
 from ledgerhawk.operators.card import dataset_type
 from ledgerhawk.session import new_run_dir
 from ledgerhawk.sources.sinks import write_csv, write_json_lines
@@ -39,3 +40,14 @@ def test_json_lines_round_trip(spark):
     df = spark.createDataFrame([("T1", 0.12345, dt.datetime(2024, 1, 1))], "id string, s double, t timestamp_ntz")
     back = write_json_lines(df.select("id", F.round("s", 4).alias("s"), "t"), new_run_dir(spark, "json_test"))
     assert back.first()["s"] == 0.1235
+
+
+def test_text_formats_keep_microseconds(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5, 469313),)], "t timestamp_ntz")
+    for write in (write_csv, write_json_lines):
+        assert write(df, new_run_dir(spark, "micros_test")).collect() == df.collect()
+
+
+def test_time_text_with_a_newline_is_no_time(spark):
+    df = spark.createDataFrame([("2024-01-01 10:00:00\n",), ("2024-01-01 10:00:00",)], "s string")
+    assert [r[0] is None for r in df.select(parse_event_time("s")).collect()] == [True, False]
