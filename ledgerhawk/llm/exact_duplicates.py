@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.llm.storage import prepare, stored
-from ledgerhawk.llm.words import _LOWER, slices, string_column, text_bytes
+from ledgerhawk.llm.words import LOWER, slices, string_column, text_bytes
 
 #: A cut falls after one byte in 2**CUT_BITS on average; no chunk is longer than LONGEST bytes.
 CUT_BITS, WINDOW, LONGEST = 11, 32, 1 << 16
@@ -54,7 +54,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa
         texts = string_column(batch.column(column))
         for part in slices(texts):
             raw, offsets = text_bytes(texts[part])
-            data = _LOWER[raw]
+            data = LOWER[raw]
             rows = []
             whole = data.tobytes()
             for start, ends in zip(offsets[:-1].tolist(), chunk_ends(data, offsets), strict=True):

@@ -23,8 +23,8 @@ _BLANK[[9, 10, 11, 12, 13, 32]] = True
 #: Blanks and ASCII signs: what separates words when signs don't matter.
 SIGNS = np.ones(256, dtype=bool)
 SIGNS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -92,7 +92,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def split_words(texts: pa.Array, blank: np.ndarray = _BLANK) -> Words:
     """Find the words of every text of a ``large_string`` array without NULLs; ``blank`` marks the bytes between them."""
     raw, offsets = text_bytes(texts)
-    data = _LOWER[raw]
+    data = LOWER[raw]
     inside = ~blank[raw]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside
@@ -142,4 +142,4 @@ def hash_texts(texts: list[str]) -> np.ndarray:
     """The hashes that :meth:`Words.hashes` gives these single words."""
     column = string_column(pa.array(texts, pa.string()))
     data, offsets = text_bytes(column)
-    return Words(_LOWER[data], offsets, offsets[:-1], offsets[1:], np.arange(len(texts) + 1)).hashes()
+    return Words(LOWER[data], offsets, offsets[:-1], offsets[1:], np.arange(len(texts) + 1)).hashes()
