@@ -26,6 +26,8 @@ from ledgerhawk.llm.words import Words, slices, string_column, text_bytes
 END_ID = 2
 #: Word pieces whose ids a Python worker remembers; it starts anew when there are more.
 REMEMBERED = 2_000_000
+#: Bytes of text encoded at once; arrays of several times this size are held meanwhile.
+ENCODED_BYTES = 1 << 18
 _BLOCKS = ("part int, block int, ids_before long, n_ids long, doc_ids array<long>, lengths array<long>, "
            "words binary, offsets binary, escapes binary")
 
@@ -137,7 +139,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
         part, block, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             texts = string_column(batch.column(1))
-            for rows in slices(texts):
+            for rows in slices(texts, ENCODED_BYTES):
                 ids, lengths = encoder.encode(texts[rows])
                 words, offsets, escapes = pack(ids)
                 yield pa.RecordBatch.from_arrays(
