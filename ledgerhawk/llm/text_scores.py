@@ -25,7 +25,7 @@ FOLDS, HELD_OUT_FOLD = 5, 1
 #: Taken off the count of every word; what this frees is shared out by the pieces.
 DISCOUNT = 0.75
 
-_BLOCKS = "doc_ids array<long>, held_out array<boolean>, sizes array<int>, tokens binary, size long, words array<string>, counts array<int>"
+_BLOCKS = "doc_ids array<long>, held_out array<boolean>, sizes array<int>, tokens binary, size long, words binary"
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,8 +54,29 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([batch.column(0)[block].to_pylist()], pa.list_(pa.int64())), pa.array([held.tolist()], pa.list_(pa.bool_())),
                  pa.array([sizes], pa.list_(pa.int32())), pa.array([packed], pa.binary()), pa.array([len(tokens)]),
-                 pa.array([pa.array(words, pa.binary()).cast(pa.string())], pa.list_(pa.string())), pa.array([counts], pa.list_(pa.int32()))],
-                names=["doc_ids", "held_out", "sizes", "tokens", "size", "words", "counts"])
+                 pa.array([_packed_words(words, counts)], pa.binary())],
+                names=["doc_ids", "held_out", "sizes", "tokens", "size", "words"])
+
+
+def _packed_words(words: list[bytes], counts: np.ndarray) -> bytes:
+    """The distinct words of a block and their training counts as a compressed Arrow stream."""
+    rows = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], names=["word", "count"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _to_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block and distinct word, with the word's place in the block's list."""
+    for batch in batches:
+        for block, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for rows in pa.ipc.open_stream(packed.as_buffer()):
+                for at in range(0, rows.num_rows, 50_000):
+                    part = rows.slice(at, 50_000)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(part.num_rows, block)), pa.array(np.arange(at, at + part.num_rows)), *part.columns],
+                        names=["block", "place", "words", "counts"])
 
 
 def _to_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +133,7 @@ def score_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held.alias("held_out"), F.col("text").cast("string").alias("text"))
     blocks = stored(rows.mapInArrow(_to_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
 
-    uses = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select("block", "place", "w.words", "w.counts")
+    uses = blocks.select("block", "words").mapInArrow(_to_uses, "block long, place long, words string, counts long")
     words = stored(uses.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")))
     texts = blocks.select(F.explode("held_out").alias("held_out")).where("not held_out").count()
     known, total = words.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -128,11 +149,11 @@ def score_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             score = np.logaddexp(whole, pieces) / np.log(10)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)], names=["word", "n", "score"])
 
-    scored = stored(words.mapInArrow(score_words, "word string, n long, score double"))
+    scored = words.mapInArrow(score_words, "word string, n long, score double")
     answers = uses.join(scored, F.col("words") == F.col("word")).select("block", "place", "n", "score")
     tables = (answers.repartition("block").sortWithinPartitions("block", "place")
               .mapInArrow(_to_tables, "block long, n binary, score binary"))
-    together = blocks.drop("words", "counts").join(tables, "block", "left")
+    together = blocks.drop("words").join(tables, "block", "left")
     smooth = np.log10(total + 0.5 * (known + 1)) if total else np.log10(0.5)
     end_base, end_score = np.log10(texts + 0.5) - smooth, np.log10((texts + 0.5) / (total + 1))
     word_share = np.log10(max(total - texts, 0) + 0.5) - np.log10(total + 1)
