@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerhawk.functions import amount_is_round, flag, heuristic_risk, hour_cos, hour_of_day, hour_sin
 from ledgerhawk.functions.columns import is_night
 from ledgerhawk.operators.ordering import rank_rows
+from ledgerhawk.sources.sinks import checkpointed
 
 DEFAULT_WINDOWS = (3, 5, 10)
 VELOCITY_CHUNK = 100_000
@@ -68,7 +69,7 @@ def add_same_hour_count(df: DataFrame, ts: str = "event_time") -> DataFrame:
 
     NULL customer or time gives NULL; such rows are not pooled.
     """
-    counts = same_hour_counts(df, ts)
+    counts = checkpointed(same_hour_counts(df, ts))
     keyed = df.withColumn("__hour", hour_of_day(ts))
     return keyed.join(counts, ["customer_id", "__hour"], "left").drop("__hour")
 
@@ -85,9 +86,10 @@ def add_new_location(df: DataFrame, pairs: DataFrame, location: str = "location"
     Unknown customers and NULL customers get 0. Two equi-joins, no collected sets:
     one on (customer, place) for membership, one on customer for "has a profile".
     """
+    pairs = checkpointed(pairs)
     known = pairs.select(F.col("customer_id").alias("__pc"), F.col("location").alias("__pl"),
                          F.lit(1).alias("__seen"))
-    customers = pairs.select(F.col("customer_id").alias("__hc")).distinct().withColumn("__has", F.lit(1))
+    customers = checkpointed(pairs.select(F.col("customer_id").alias("__hc")).distinct()).withColumn("__has", F.lit(1))
     joined = (df.join(known, (F.col("customer_id") == F.col("__pc")) & (F.col(location) == F.col("__pl")), "left")
               .join(customers, F.col("customer_id") == F.col("__hc"), "left"))
     return (joined.withColumn("is_new_location",

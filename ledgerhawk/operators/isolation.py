@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from ledgerhawk.functions import uniform_hash
 from ledgerhawk.operators.ordering import exact_quantile
 from ledgerhawk.session import ship_package
-from ledgerhawk.sources.sinks import materialize
+from ledgerhawk.sources.sinks import checkpointed, materialize
 
 EULER_GAMMA = 0.5772156649
 
@@ -85,12 +85,16 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
 
 @dataclass
 class IsolationForestModel:
-    """Node arrays of every tree, the sample size and the decision offset."""
+    """Node arrays of every tree, the sample size and the decision offset.
+
+    ``training_range`` holds the lowest and highest decision of the training rows after a fit; it isn't saved.
+    """
 
     nodes: pd.DataFrame
     max_samples: int
     offset: float
     n_features: int
+    training_range: tuple[float, float] | None = None
 
     def _arrays(self):
         n_trees = int(self.nodes["tree_id"].max()) + 1
@@ -204,6 +208,8 @@ def fit_isolation_forest(df: DataFrame, features: str, key: Column, n_trees: int
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     n_features = len(keyed.select("x").first()[0])
     model = IsolationForestModel(nodes, psi, 0.0, n_features)
-    scored = df.select(model.score_samples_column(F.col(features)).alias("s"))
+    scored = checkpointed(df.select(model.score_samples_column(F.col(features)).alias("s")))
     model.offset = float(exact_quantile(scored, "s", contamination))
+    lowest, highest = scored.agg(F.min("s"), F.max("s")).first()
+    model.training_range = lowest - model.offset, highest - model.offset
     return model

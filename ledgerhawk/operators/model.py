@@ -25,7 +25,7 @@ from ledgerhawk.operators import transaction_features as pipe
 from ledgerhawk.operators import sampling
 from ledgerhawk.operators.isolation import IsolationForestModel, fit_isolation_forest
 from ledgerhawk.operators.scoring import add_anomaly_score, add_anomaly_score_fixed, add_hybrid_score
-from ledgerhawk.sources.sinks import materialize
+from ledgerhawk.sources.sinks import checkpointed, materialize
 
 def stable_layout(df: DataFrame, key: Column, num_partitions: int | None = None) -> DataFrame:
     """Hash-partition by ``key`` and sort inside partitions: a layout fixed by the data alone."""
@@ -97,9 +97,7 @@ class TransactionModel:
                               seed=seed)
         iso = fit_isolation_forest(feats, "features", transaction_key(), n_trees=iso_trees,
                                    max_samples=max_samples, contamination=contamination, seed=seed)
-        bounds = feats.select(iso.decision_column(F.col("features")).alias("r")).agg(
-            F.min("r").alias("lo"), F.max("r").alias("hi")).first()
-        return cls(state, forest, iso, float(bounds["lo"]), float(bounds["hi"]), weights or {})
+        return cls(state, forest, iso, *iso.training_range, weights or {})
 
     def features(self, batch: DataFrame) -> DataFrame:
         """Feature rows of a typed batch: keys, label, flags for reasons and the array."""
@@ -117,7 +115,7 @@ class TransactionModel:
         df = add_forest_probability(df, self.forest)
         df = df.withColumn("anomaly_raw", self.isolation.decision_column(F.col("features")))
         if anomaly == "batch":
-            df = add_anomaly_score(df)
+            df = add_anomaly_score(checkpointed(df))  # its bounds need all rows, which are scored once
         else:
             df = add_anomaly_score_fixed(df, self.raw_lo, self.raw_hi)
         df = add_hybrid_score(df)

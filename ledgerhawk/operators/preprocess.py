@@ -6,8 +6,8 @@ codes) come from a fit on other rows and are passed in.
 
 Per-customer statistics are computed with ``groupBy`` (partial aggregation on
 the map side, so one very busy customer does not land whole in one task) and
-joined back; AQE broadcasts the customer table when it is small and splits the
-hot customer's partition in a sort-merge join when it is not.
+stored before they are joined back; AQE broadcasts the customer table when it is
+small and splits the hot customer's partition in a sort-merge join when it is not.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions import day_of_week, flag, hour_of_day, is_night, is_weekend
 from ledgerhawk.operators.ordering import approx_quantile, exact_quantile, rank_rows
+from ledgerhawk.sources.sinks import checkpointed
 
 CATEGORICAL_COLUMNS = ["merchant_category", "transaction_type", "channel", "location"]
 ENCODED_COLUMNS = ["merchant_category", "transaction_type", "channel"]
@@ -74,7 +75,7 @@ def add_customer_batch_features(df: DataFrame, amount: str = "amount", location:
     amounts gives NULL.
     """
     stats = stats if stats is not None else customer_batch_stats(df, amount, location)
-    joined = df.join(stats, "customer_id", "left")
+    joined = df.join(checkpointed(stats), "customer_id", "left")
     dev = (F.when(F.col("__n_amt") == 1, F.lit(1.0))
            .when(F.col("__std_amt") != 0, F.col("__std_amt")))
     return (joined

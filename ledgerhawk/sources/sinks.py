@@ -35,6 +35,18 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> DataF
     return df.sparkSession.read.options(**TIME_OPTIONS).schema(df.schema).json(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into the shared checkpoint folder.
+
+    A join with a stored table can have its hot partitions split by adaptive execution; a join with an
+    aggregate of the same stage can't. Spark's cleaner removes the files once the result is out of use.
+    """
+    from ledgerhawk.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 
