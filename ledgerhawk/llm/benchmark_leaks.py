@@ -5,6 +5,9 @@ shares of an item's score against itself, so one threshold fits all items. Commo
 whose sum can't reach the threshold for any item start no search: a passage is only looked at if its rarer
 words, with all common words of some item added, could reach it. Then the largest weights per block of
 items tell which blocks to score.
+
+A passage with a high score leaks an item if it also shares enough of its word sequences. Long runs of an item's words
+are looked up directly, so a verbatim quote is found whatever the score of its words.
 """
 
 from __future__ import annotations
@@ -23,8 +26,12 @@ from ledgerhawk.llm.words import SIGNS, HashIndex, mix, slices, split_words, str
 LEAST_SCORE = 0.5
 #: What the common words of an item may add up to; the rest must come from rarer ones.
 COMMON_SCORE = 0.2
-#: Shares of an item's five-word sequences, before and in its last quarter, that the passage must hold.
-LEAST_QUESTION, LEAST_ANSWER = 0.5, 0.5
+#: Words in a row that must agree to count as shared, and the share of an item's words that must be.
+SHARED_RUN, LEAST_SHARED = 3, 0.5
+#: With fewer shared words, the share must be reached both before and in the item's last quarter, its answer.
+ENOUGH_WORDS = 8
+#: So many words of an item in a row are a leak by themselves, as is its whole question if that has ENOUGH_WORDS.
+LONG_RUN = 13
 K1, B = 1.2, 0.75
 BLOCK_ITEMS, SHARD_ITEMS = 16, 20_000
 
@@ -42,8 +49,8 @@ class ItemIndex:
     block_rows: np.ndarray
     blocks: np.ndarray
     block_weights: np.ndarray
-    question: list[tuple[int, np.ndarray]]   # sequence length and hashes of each item
-    answer: list[tuple[int, np.ndarray]]
+    words: list[np.ndarray]          # hashes of each item's words
+    runs: dict[int, tuple[HashIndex, np.ndarray, np.ndarray]]   # per length: long runs, first item of each (and the end), items
     ids: list
     passage: int                     # words in a passage: twice the longest item
 
@@ -56,9 +63,22 @@ def sequences(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def _part(words: np.ndarray) -> tuple[int, np.ndarray]:
-    width = min(5, len(words))
-    return width, sequences(words, width) if width else words
+def _question_size(size: int) -> int:
+    """Words of an item before its last quarter."""
+    return size - max(1, size // 4)
+
+
+def _long_runs(each: list[np.ndarray]) -> dict[int, tuple[HashIndex, np.ndarray, np.ndarray]]:
+    """Runs of words that show a leak by themselves, with the items that hold them, by length."""
+    widths = np.array([min(LONG_RUN, _question_size(len(w))) for w in each])
+    found = {}
+    for width in np.unique(widths[widths >= ENOUGH_WORDS]).tolist():
+        own = [(i, np.unique(sequences(each[i], width))) for i in np.flatnonzero(widths == width).tolist()]
+        runs, items = np.concatenate([r for _, r in own]), np.repeat([i for i, _ in own], [len(r) for _, r in own])
+        order = np.argsort(runs, kind="stable")
+        keys, first = np.unique(runs[order], return_index=True)
+        found[width] = HashIndex(keys), np.append(first, len(runs)), items[order]
+    return found
 
 
 def build_index(ids: list, texts: list[str | None]) -> ItemIndex | None:
@@ -89,11 +109,9 @@ def build_index(ids: list, texts: list[str | None]) -> ItemIndex | None:
     blocks = item // BLOCK_ITEMS
     block_pairs, first = np.unique(term * (blocks.max() + 1) + blocks, return_index=True)
     block_term = block_pairs // (blocks.max() + 1)
-    cut = [len(w) - max(1, len(w) // 4) for w in each]
     return ItemIndex(
         HashIndex(keys), rare, reached, rows, item, weight, np.searchsorted(block_term, np.arange(len(keys) + 1)), blocks[first],
-        np.maximum.reduceat(weight, first), [_part(w[:c]) for w, c in zip(each, cut, strict=True)],
-        [_part(w[c:]) for w, c in zip(each, cut, strict=True)], ids, 2 * int(sizes.max()))
+        np.maximum.reduceat(weight, first), each, _long_runs(each), ids, 2 * int(sizes.max()))
 
 
 def _postings(rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -137,23 +155,51 @@ def promising_passages(index: ItemIndex, terms: np.ndarray, first: np.ndarray) -
 
 
 def _leaks(index: ItemIndex, words: np.ndarray, terms: np.ndarray) -> dict[int, float]:
-    """Items that leak into one passage, with their scores."""
-    own = np.unique(terms[terms >= 0])
-    return {item: score for item, score in search(index, own)
-            if _held(index.question[item], words) >= LEAST_QUESTION and _held(index.answer[item], words) >= LEAST_ANSWER}
-
-
-def _held(wanted: tuple[int, np.ndarray], words: np.ndarray) -> float:
-    """The share of an item's word sequences that a passage holds; an empty part is held by any."""
-    width, hashes = wanted
-    return float(np.isin(hashes, sequences(words, width)).mean()) if width else 1.0
+    """Items that leak into one passage by their score and shared words, with their scores."""
+    return {item: score for item, score in search(index, np.unique(terms[terms >= 0])) if _held(index.words[item], words)}
+
+
+def _held(item: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether a passage shares enough of an item's words, in runs that may lie apart, so a changed word costs only its neighbours."""
+    width = min(SHARED_RUN, len(item))
+    runs = np.isin(sequences(item, width), sequences(passage, width))
+    shared = np.zeros(len(item), dtype=bool)
+    for k in range(width):
+        shared[k:len(runs) + k] |= runs
+    if shared.sum() >= ENOUGH_WORDS:
+        return bool(shared.mean() >= LEAST_SHARED)
+    cut = _question_size(len(item))
+    return all(part.mean() >= LEAST_SHARED for part in (shared[:cut], shared[cut:]) if len(part))
+
+
+def quoted_items(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int]]:
+    """Items of which a long run stands in some texts, as text, place of the passage and item."""
+    found = []
+    for width, (runs, rows, items) in index.runs.items():
+        run = runs.find(sequences(words, width))
+        at = np.flatnonzero(run >= 0)
+        text = np.searchsorted(first, at, side="right") - 1
+        inside = at + width <= first[text + 1]
+        at, text = at[inside], text[inside]
+        size = rows[run[at] + 1] - rows[run[at]]
+        place = (at - first[text]) // (index.passage // 2)
+        found.append(np.stack((np.repeat(text, size), np.repeat(place, size), items[_postings(rows, run[at])]), axis=1))
+    return [tuple(r) for r in np.unique(np.concatenate(found), axis=0).tolist()] if found else []
+
+
+def _score(index: ItemIndex, item: int, terms: np.ndarray) -> float:
+    """The score of one item for a passage."""
+    at = _postings(index.rows, np.unique(terms[terms >= 0]))
+    return float(index.weights[at[index.items[at] == item]].sum())
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Find the documents that hold benchmark items.
+    """Find the documents that hold benchmark items, or large parts of them.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other columns are ignored. Returns one row
-    per document and item, whose letters may differ in case and whose words in the signs around them: ``doc_id``, ``item_id`` and ``score`` (share of the item's own BM25 score in the best passage). NULL, empty and
+    per document and item, whose letters may differ in case and whose words in the signs around them: ``doc_id``, ``item_id`` and ``score`` (share of the item's own BM25 score in the best passage). An item is
+    held if a passage has half of its score and half of its words in runs of three or more; an item or quote of under eight words needs
+    half of the item's last quarter, the answer, too. Thirteen words of an item in a row, or its whole question of eight or more, are enough whatever the score. NULL, empty and
     blank texts and items match nothing; repeated rows are reported as often as they occur. Items are indexed
     20,000 at a time, so what each task holds is bounded, and each such index sees all documents.
     """
@@ -184,11 +230,18 @@ def _search_all(docs: DataFrame, index: ItemIndex | None) -> DataFrame:
                 hashes = words.hashes()
                 terms = index.terms.find(hashes)
                 best: dict[tuple[int, int], float] = {}
+
+                def passage(text: int, place: int, first: np.ndarray = words.first) -> slice:
+                    start = first[text] + place * (index.passage // 2)
+                    return slice(start, min(start + index.passage, first[text + 1]))
+
                 for text, place in zip(*(x.tolist() for x in promising_passages(index, terms, words.first)), strict=True):
-                    start = words.first[text] + place * (index.passage // 2)
-                    own = slice(start, min(start + index.passage, words.first[text + 1]))
+                    own = passage(text, place)
                     for item, score in _leaks(index, hashes[own], terms[own]).items():
                         best[text, item] = max(score, best.get((text, item), 0.0))
+                for text, place, item in quoted_items(index, hashes, words.first):
+                    for start in {place, max(place - 1, 0)}:
+                        best[text, item] = max(_score(index, item, terms[passage(text, start)]), best.get((text, item), 0.0))
                 rows = [(part.start + text, index.ids[item], score) for (text, item), score in best.items()]
                 if rows:
                     at, item, score = zip(*rows, strict=True)
