@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from ledgerhawk.llm.word_packing import pack, unpack
 from ledgerhawk.llm.words import Words, slices, string_column, text_bytes
 
 END_ID = 2
-#: Word pieces whose ids a Python worker remembers; it starts anew when there are more.
-REMEMBERED = 2_000_000
+#: Word pieces, and ids of them, that a Python worker remembers; it starts anew when there are more.
+REMEMBERED, REMEMBERED_IDS = 2_000_000, 8_000_000
 #: Bytes of text encoded at once; arrays of several times this size are held meanwhile.
 ENCODED_BYTES = 1 << 18
 _BLOCKS = ("part int, block int, ids_before long, n_ids long, doc_ids array<long>, lengths array<long>, "
@@ -51,7 +52,8 @@ class PieceEncoder:
 
     A byte-level tokenizer first cuts texts into runs of letters, digits or signs, each with the space before it. Texts
     are cut at some of these places here too, and the ids of pieces seen before are reused. Pieces of letters only go
-    straight to the tokenizer's model, all others through the whole tokenizer.
+    straight to the tokenizer's model, all others through the whole tokenizer. A text that contains one of the tokenizer's
+    added tokens, such as an end marker, is one piece, as these are found before anything is cut.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -60,6 +62,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.symbols = _byte_symbols()
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
@@ -67,7 +70,8 @@ class PieceEncoder:
         self.starts, self.sizes, self.ids = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.uint32)
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        simple = [k for k, piece in enumerate(pieces) if _LETTERS_ONLY.fullmatch(piece)]
+        added = [token.encode() for token in self.added]
+        simple = [k for k, piece in enumerate(pieces) if _LETTERS_ONLY.fullmatch(piece) and not any(token in piece for token in added)]
         found: list[list[int]] = [[]] * len(pieces)
         shown = b"\n".join([pieces[k] for k in simple]).decode("latin-1").translate(self.symbols).split(self.symbols[10])
         for k, text in zip(simple, shown, strict=False):
@@ -79,7 +83,7 @@ class PieceEncoder:
 
     def _known(self, prints: np.ndarray, pieces: Words, example: np.ndarray) -> np.ndarray:
         """The entry of each distinct piece; new ones are encoded first. ``prints`` are sorted."""
-        if len(self.prints) + len(prints) > REMEMBERED:
+        if len(self.prints) + len(prints) > REMEMBERED or len(self.ids) > REMEMBERED_IDS:
             self.clear()
         at = np.searchsorted(self.prints, prints)
         seen = np.zeros(len(prints), dtype=bool)
@@ -104,6 +108,10 @@ class PieceEncoder:
         letter[1:] |= (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7) & (data[:-1] == 0xC3)
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[1:-1] = ((data[1:] == 0x20) & (letter | _SIGN[data])[:-1]) | (letter[:-1] & _SIGN[data[1:]])
+        raw = data.tobytes()
+        for token in [t for t in self.added if t.encode() in raw]:
+            for text in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)).tolist():
+                cut[offsets[text]:offsets[text + 1]] = False
         cut[offsets[:-1]] = True
         cut[-1] = False
         starts = np.flatnonzero(cut)
