@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +22,10 @@ from pyspark.sql.functions import arrow_udf
 from ledgerhawk.llm.storage import prepare, stored
 from ledgerhawk.llm.words import HashIndex, Words, slices, split_words, string_column, text_bytes
 
-#: The model is fitted on this many trusted documents at most, drawn at random, and knows this many words.
-TRUSTED_DOCS, KNOWN_WORDS = 6000, 500
+#: The model is fitted on about this many trusted documents at most, in equal parts per language, and knows this many words.
+TRAINING_DOCS, KNOWN_WORDS = 3000, 500
+#: A language with fewer other trusted documents uses the limit of all languages.
+LEAST_DOCS = 30
 #: Documents above this quantile of trusted excesses, widened by a share, are rejected.
 QUANTILE, WIDER = 0.999, 1.2
 #: Added to the number of words, which keeps the excess of very short texts from extremes.
@@ -184,22 +185,28 @@ def _scorer(model: NgramModel, spark: SparkSession):
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``words``, ``perplexity``, ``excess``, ``most_excess`` and ``accepted`` to every document.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``lang``; ``labels`` needs ``doc_id`` and ``quality``, where 1 marks trusted documents. Up to 6,000
-    trusted ones, drawn by a hash of doc_id, are used: half train the model, the others set ``most_excess`` for each
-    language. A language with fewer than 30 of them, and NULL, uses the limit of all languages. NULL, empty and blank texts
+    ``docs`` needs ``doc_id``, ``text`` and ``lang``; ``labels`` needs ``doc_id`` and ``quality``, where 1 marks trusted documents. About
+    3,000 trusted ones, spread evenly over the languages and at most half of each, train the model. All others set ``most_excess``
+    for their language. A language with fewer than 30 of them, and NULL, uses the limit of all languages. NULL, empty and blank texts
     hold nothing to learn and are rejected; without trusted documents every text with words is accepted. Columns of ``docs``
     with the names of new ones are replaced.
     """
     spark = docs.sparkSession
     prepare(spark)
-    draw = F.xxhash64("doc_id", F.lit(3))
-    trusted = labels.where("quality = 1").select("doc_id").distinct().orderBy(draw, "doc_id").limit(TRUSTED_DOCS)
-    trusted = stored(docs.select("doc_id", "text", "lang").join(F.broadcast(trusted), "doc_id"))
-    half = F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(2))
-    score = _scorer(train_model(trusted.where(half == 0).select("text")), spark)
-
-    held = trusted.where(half == 1).select("lang", score("text").alias("s")).select("lang", "s.*").where("words > 0").toPandas()
-    limits = [(None, *_limit(held))] + [(lang, *_limit(own)) for lang, own in held.groupby("lang") if len(own) >= 30]
+    trusted = labels.where("quality = 1").select("doc_id").distinct()
+    trusted = stored(docs.select("doc_id", F.coalesce(F.col("lang"), F.lit("")).alias("lang")).join(trusted, "doc_id").groupBy("doc_id").agg(F.min("lang").alias("lang")))
+    sizes = trusted.groupBy("lang").count()
+    share = F.least(F.lit(0.5), F.lit(TRAINING_DOCS / max(1, sizes.count())) / F.col("count"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) / 1_000_000
+    trusted = stored(trusted.join(F.broadcast(sizes), "lang").select("doc_id", (draw < share).alias("training")))
+    training = stored(docs.select("doc_id", "text").join(F.broadcast(trusted.where("training").select("doc_id")), "doc_id"))
+    score = _scorer(train_model(training.select("text")), spark)
+
+    # all texts are scored before the join, so that it moves numbers and no texts
+    held = docs.select("doc_id", "lang", score(F.col("text").cast("string")).alias("s")).select("doc_id", "lang", "s.*").where("words > 0")
+    held = stored(held.join(trusted.where("not training").select("doc_id"), "doc_id", "left_semi"))
+    limits = _limits(held.withColumn("lang", F.lit(None).cast("string")), 1) or [(None, 0.0, float("inf"))]
+    limits += _limits(held.where("lang is not null"), LEAST_DOCS)
     usual, most = F.lit(limits[0][1]), F.lit(limits[0][2])
     for lang, own_usual, own_most in limits[1:]:
         usual, most = F.when(F.col("lang") == lang, own_usual).otherwise(usual), F.when(F.col("lang") == lang, own_most).otherwise(most)
@@ -213,10 +220,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select(*columns, *[value.alias(name) for name, value in zip(new, values, strict=True)])
 
 
-def _limit(held: pd.DataFrame) -> tuple[float, float]:
-    """Usual bits per word of some scored documents, and the highest excess to accept."""
-    if not len(held):
-        return 0.0, float("inf")
-    usual = held["bits"].sum() / held["words"].sum()
-    excess = (held["bits"] - held["words"] * usual) / np.sqrt(held["words"] + PRIOR_WORDS)
-    return float(usual), float(excess.quantile(QUANTILE)) * WIDER
+def _limits(held: DataFrame, least: int) -> list[tuple[str | None, float, float]]:
+    """Per language with enough scored documents: usual bits per word, and the highest excess to accept."""
+    usual = held.groupBy("lang").agg((F.sum("bits") / F.sum("words")).alias("usual"), F.count("*").alias("n")).where(F.col("n") >= least)
+    excess = (F.col("bits") - F.col("words") * F.col("usual")) / F.sqrt(F.col("words") + PRIOR_WORDS)
+    joined = held.join(F.broadcast(usual.withColumnRenamed("lang", "own")), F.col("lang").eqNullSafe(F.col("own")))
+    rows = joined.groupBy("lang", "usual").agg(F.percentile_approx(excess, QUANTILE, 100_000).alias("most")).orderBy("lang").collect()
+    return [(r["lang"], r["usual"], r["most"] * WIDER) for r in rows]
