@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from ledgerhawk.llm.spans import add_matches, apart, spans
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
-#: Strings of key characters that hold a digit; a match begins where such a string begins.
-RANDOM = r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
 WINDOW, SHORTEST = 16, 20
+#: Whole strings of key characters, with or without digits.
+RANDOM = rf"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{{{SHORTEST},}}+"
 #: Bits per character that a window of 16 must reach: 16 random hex digits have 3.2 on average, prose and names stay below.
-LEAST_BITS = {"hex": 2.9, "base64": 3.4}
+LEAST_BITS = {"hex": 2.9, "base64": 3.4, "one case": 3.2}
+#: Letters of one case have no more to tell a long word from a key than their vowels: most words have about 40 %, German compounds 26 %, random letters 19 %.
+ONE_CASE, MOST_VOWELS = r"^(?:[A-Z]?[a-z]+|[A-Z]+)$", 0.25
+#: Names of joined words: small letters follow each capital, at least two of them except in some short words.
+NAME = r"[a-z]*+(?:[A-Z]++[a-z]{2,}+|(?:An|As|At|Be|By|Do|Go|Id|If|In|Is|It|Me|My|No|Of|On|Op|Or|So|To|Up|Us|We)(?![a-z]))*+[A-Z]*+"
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
-#: Strings that look random but are no secrets: unique ids, plain numbers, dates and times, file paths and words joined by signs.
+#: Strings that look random but are no secrets: unique ids, plain numbers, dates and times, and names, file paths and words joined by signs.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9+/_=-]+", r"[0-9]{4}-[0-9]{2}-[0-9]{2}[A-Za-z0-9_-]*",
-    r"[A-Za-z]*([/_=+-]+([A-Za-z]*|[0-9]{1,8}))+",
+    rf"{NAME}(?:[/_=+-]++(?:[0-9]{{1,8}}+(?![A-Za-z0-9])|{NAME}))*+",
 )
 
 
@@ -60,7 +64,7 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     ``before``): ``assign`` (a value of 12 or more characters given to a password, secret, token or key),
     ``access`` (cloud access keys), ``hex`` (16 or more lower-case hex digits) and ``entropy`` (other strings of
     20 or more characters with a window of high entropy). ``allowed`` patterns suppress ``entropy`` matches that
-    they fit as a whole. ``base_spans`` lists the first three kinds by place, ``spans`` all four.
+    they fit as a whole; letters of one case are judged by their vowels instead, so a random string with many vowels is missed. ``base_spans`` lists the first three kinds by place, ``spans`` all four.
     """
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = add_matches(rows, "text", {
@@ -70,8 +74,11 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     harmless = "^(?:" + "|".join(allowed) + ")$"
 
     def random(m: Column) -> Column:
-        bits = F.when(m["found"].rlike("^[0-9a-fA-F]+$"), LEAST_BITS["hex"]).otherwise(LEAST_BITS["base64"])
-        return F.when((F.length(m["found"]) < SHORTEST) | m["found"].rlike(harmless), False).otherwise(most_bits(m["found"]) >= bits)
+        one_case = m["found"].rlike(ONE_CASE)
+        vowels = F.length(F.regexp_replace(m["found"], "[^aeiouAEIOU]", "")) / F.length(m["found"])
+        bits = F.when(m["found"].rlike("^[0-9a-fA-F]+$"), LEAST_BITS["hex"]).when(one_case, LEAST_BITS["one case"]).otherwise(LEAST_BITS["base64"])
+        known = F.when(one_case, vowels > MOST_VOWELS).otherwise(m["found"].rlike(harmless))
+        return F.when(known, False).otherwise(most_bits(m["found"]) >= bits)
 
     rows = rows.withColumn("base_spans", base)
     rows = rows.withColumn("entropy", F.filter(apart(F.col("entropy"), F.col("base_spans")), random))
