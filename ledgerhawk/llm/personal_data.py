@@ -18,13 +18,15 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 ADDRESS = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: Words with a digit or an at sign, the candidates for identifiers of unknown form.
-CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+#: Words with a digit or an at sign, the candidates for identifiers of unknown form; groups that begin with a digit join the word before.
+CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+(?:\x20[0-9][^\x20\x09-\x0D@]*+(?!@))*+"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone")
 
 #: Digits of a candidate; rounds of scoring; distinct seeds after a pattern, and its score, that let it reveal identifiers.
 LEAST_DIGITS, ROUNDS, LEAST_SEEDS, LEAST_SCORE = 5, 3, 5, 0.8
+#: Share of a single word's uses that must stand before identifiers or candidates; pairs of words are telling enough.
+LEAST_USES = 0.5
 
 
 def _digits(text: Column) -> Column:
@@ -39,12 +41,13 @@ def luhn(digits: Column) -> Column:
 
 
 def _before(match: Column) -> Column:
-    """The last two words before a match, in lower case."""
-    return F.lower(F.regexp_extract(match["before"], r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
+    """The last word and the last two words before a match, in lower case; empty where there are fewer."""
+    word, blank = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]+"
+    return F.array(*[F.lower(F.regexp_extract(match["before"], rf"(?:^|(?<=[\x20\x09-\x0D]))({words})[\x20\x09-\x0D]*$", 1)) for words in (word, word + blank + word)])
 
 
 def _revealing_patterns(rows: DataFrame) -> DataFrame:
-    """Score word pairs by the identifiers that follow them.
+    """Score single words and word pairs by the identifiers that follow them.
 
     A pattern scores the mean of its distinct strings (with one doubtful string added), a seed scores 1, and another string
     scores the best of its patterns. Only sums per pattern and per string are taken, so frequent ones need no gathering.
@@ -53,7 +56,9 @@ def _revealing_patterns(rows: DataFrame) -> DataFrame:
         return F.transform(column, lambda m: F.struct(_before(m).alias("pattern"), F.lower(m["found"]).alias("string"), F.lit(seed).alias("seed")))
 
     uses = rows.select(F.explode(F.concat(seen("seeds", 1), seen("candidates", 0))).alias("s")).select("s.*")
-    graph = stored(uses.where("pattern <> ''").groupBy("pattern", "string").agg(F.max("seed").alias("seed")))
+    uses = uses.withColumn("pattern", F.explode("pattern")).where("pattern <> ''")
+    graph = stored(uses.groupBy("pattern", "string").agg(F.max("seed").alias("seed"), F.count("*").alias("uses")))
+    followed = graph.groupBy("pattern").agg(F.sum("uses").alias("uses"))
     seeds = graph.groupBy("pattern").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
     graph = stored(graph.join(seeds.select("pattern"), "pattern", "left_semi"))  # others can't reveal anything
     strings = graph.groupBy("string").agg(F.max("seed").cast("double").alias("score"))
@@ -62,7 +67,10 @@ def _revealing_patterns(rows: DataFrame) -> DataFrame:
                           .agg((F.sum("score") / (F.count("*") + 1)).alias("score"), F.sum("seed").alias("seeds")))
         strings = graph.join(patterns.drop("seeds"), "pattern").groupBy("string").agg(
             F.greatest(F.max("seed").cast("double"), F.max("score")).alias("score"))
-    return patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEAST_SCORE)).select("pattern")
+    patterns = patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEAST_SCORE)).select("pattern")
+    words = rows.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("all"))
+    common = words.join(followed, "pattern").where(F.col("uses") < F.col("all") * LEAST_USES)
+    return stored(patterns.join(common, "pattern", "left_anti"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -71,7 +79,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; NULL counts as the empty text and other columns are ignored.
     Returns one row per input row with ``doc_id`` and these lists of matches (``start``, ``end``, ``found``, ``before``):
     ``email``, ``ip`` (parts of 255 at most), ``card`` (12 to 19 digits with a right check digit), ``phone`` (9 to 15 digits) and
-    ``context`` (other words with five digits or an at sign that follow words which mostly stand before personal data).
+    ``context`` (other words, or groups of digits in a row, with five digits or an at sign that follow one or two words which mostly stand before personal data).
     ``base_spans`` lists the first four kinds by place, ``spans`` all five.
     """
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -92,8 +100,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     patterns = _revealing_patterns(rows)
     revealed = (
-        rows.select("row", F.explode("candidates").alias("m")).withColumn("pattern", _before(F.col("m")))
-        .join(patterns, "pattern", "left_semi").groupBy("row").agg(F.sort_array(F.collect_list("m")).alias("context"))
+        rows.select("row", F.explode("candidates").alias("m")).withColumn("pattern", F.explode(_before(F.col("m"))))
+        .join(patterns, "pattern", "left_semi").groupBy("row").agg(F.sort_array(F.collect_set("m")).alias("context"))
     )
     rows = rows.join(revealed, "row", "left").withColumn("context", F.coalesce("context", F.array().cast(MATCHES)))
     return rows.select("doc_id", *KINDS, "context", spans({k: F.col(k) for k in KINDS}).alias("base_spans"),

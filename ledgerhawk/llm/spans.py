@@ -35,14 +35,14 @@ def add_matches(df: DataFrame, text: str, patterns: dict[str, tuple[str, str]])
 
 
 def _placed(found: Column, gaps: Column) -> Column:
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(MATCHES).alias("out"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(MATCHES).alias("out"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["found"])
-        match = F.struct(begin.alias("start"), end.alias("end"), pair["found"].alias("found"),
-                         F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(match)).alias("out"))
+        before = F.right(F.concat(state["tail"], pair["gap"]), F.lit(CONTEXT))
+        match = F.struct(begin.alias("start"), end.alias("end"), pair["found"].alias("found"), before.alias("before"))
+        return F.struct(end.alias("at"), F.right(F.concat(before, pair["found"]), F.lit(CONTEXT)).alias("tail"), F.concat(state["out"], F.array(match)).alias("out"))
 
     pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda f, g: F.struct(f.alias("found"), g.alias("gap")))
     placed = F.aggregate(pairs, start, step, lambda state: state["out"])
