@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgerhawk.llm.benchmark_leaks import find_leaks
 from ledgerhawk.llm.exact_duplicates import exact_duplicates
 from ledgerhawk.llm.near_duplicates import near_duplicates
+from ledgerhawk.llm.periodic_runs import collapse_runs
 from ledgerhawk.llm.personal_data import find_personal_data
+from ledgerhawk.llm.phrases import mine_phrases
 from ledgerhawk.llm.secret_scan import scan_secrets
 from ledgerhawk.llm.source_mix import mix_sources
 from ledgerhawk.llm.spans import span_text
@@ -16,6 +18,7 @@ from ledgerhawk.llm.text_quality import judge_quality
 from ledgerhawk.llm.text_scores import score_texts
 from ledgerhawk.llm.token_files import default_tokenizer, token_digests, write_token_files
 from ledgerhawk.llm.url_filter import judge_urls
+from ledgerhawk.llm.vector_search import nearest_vectors
 from ledgerhawk.session import new_run_dir
 
 
@@ -82,3 +85,27 @@ def secrets(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's URL is allowed, and the rule that says so."""
     return judge_urls(spark.read.parquet(f"{tables}/pages.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language whose parts meet far more often than by chance."""
+    return mine_phrases(_documents(spark, tables))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Number of runs of each document, the one that repeats most, and digests of all runs and of the text without repeats."""
+    def more_repeats(best: Column, run: Column) -> Column:
+        better = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(better, run).otherwise(best)
+
+    rows = collapse_runs(docs)
+    none = F.lit(None).cast("struct<start long, length long, period long>")
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = rows.withColumn("best", F.reduce("runs", none, more_repeats))
+    return rows.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*", F.expr("(1000 * best.length) div best.period").alias("exponent_milli"),
+                       F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return nearest_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhawk.session import ensure_checkpoint_dir, ship_package
+from ledgerhawk.session import ensure_checkpoint_dir, new_run_dir, ship_package
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -23,6 +24,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new shared folder for tables that are read several times, removed at the end."""
+    path = new_run_dir(spark, name)
+    try:
+        yield path
+    finally:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def prepare(spark: SparkSession) -> None:
     """Let Python workers import this package, wherever they run."""
     ship_package(spark)
