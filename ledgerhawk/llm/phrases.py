@@ -64,8 +64,12 @@ def count_phrases(shards: DataFrame, least: int, longest: int) -> np.ndarray:
     """A bit table that holds every phrase with ``least`` occurrences, by cyclic scans of the shards.
 
     After each scan the counts of the last full cycle are added up. A phrase is active in one
-    cycle only, so its sum is the count since it became active.
+    cycle only, so its sum is the count since it became active. Almost all phrases are rare, so
+    counts of a shard below ``kept`` are not stored. A phrase with ``least`` occurrences is stored for
+    one shard at least, and its sum lacks less than ``kept`` for each other one.
     """
+    kept = max(1, least // (2 * SHARDS))
+    reached = least - (SHARDS - 1) * (kept - 1)
     context = shards.sparkSession.sparkContext
     tables = [np.zeros(TABLE_BITS // 8, dtype=np.uint8)]
     recent: list[DataFrame] = []
@@ -78,21 +82,21 @@ def count_phrases(shards: DataFrame, least: int, longest: int) -> np.ndarray:
         def count(batches, words=step < SHARDS):
             return _count_active(batches, words, now.value, before.value, longest)
 
-        counts = shard.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+        counts = shard.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= kept)
         recent = [*recent, stored(counts)][-SHARDS:]
-        tables = [*tables, tables[-1] | _bit_table(recent, least)][-SHARDS - 1:]
+        tables = [*tables, tables[-1] | _bit_table(recent, reached)][-SHARDS - 1:]
         now.destroy()
         before.destroy()
         step += 1
     return tables[-1]
 
 
-def _bit_table(counts: list[DataFrame], least: int) -> np.ndarray:
+def _bit_table(counts: list[DataFrame], enough: int) -> np.ndarray:
     total = counts[0]
     for more in counts[1:]:
         total = total.union(more)
     place = F.col("phrase").bitwiseAND(TABLE_BITS - 1)
-    reached = total.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    reached = total.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= enough)
     pieces = reached.groupBy(F.floor(place / PIECE_BITS).alias("piece")).agg(F.bitmap_construct_agg(place % PIECE_BITS).alias("bits"))
     table = np.zeros(TABLE_BITS // 8, dtype=np.uint8)
     for piece, bits in pieces.collect():
