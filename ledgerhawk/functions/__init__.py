@@ -10,6 +10,7 @@ from ledgerhawk.functions.columns import (
     hour_cos,
     hour_of_day,
     hour_sin,
+    hours_between,
     is_night,
     is_weekend,
     parse_event_time,
@@ -41,6 +42,7 @@ __all__ = [
     "hour_cos",
     "hour_of_day",
     "hour_sin",
+    "hours_between",
     "is_night",
     "is_weekend",
     "parse_event_time",

@@ -50,6 +50,13 @@ def is_weekend(ts) -> Column:
     return flag(day_of_week(ts) >= 5)
 
 
+def hours_between(start, end) -> Column:
+    """Hours with fractions from one ``timestamp_ntz`` to another, whatever the session's time zone."""
+    gap = _c(end) - _c(start)
+    part = {unit: F.extract(F.lit(unit), gap).cast("double") for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    return part["DAY"] * 24 + part["HOUR"] + part["MINUTE"] / 60 + part["SECOND"] / 3600
+
+
 # Night hours: 23:00 and from midnight up to 05:59.
 NIGHT_START = 23
 DAY_NIGHT_END = 5

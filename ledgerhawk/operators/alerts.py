@@ -8,11 +8,12 @@ replaying the log gives the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhawk.functions import risk_level
-from ledgerhawk.operators.ordering import exact_quantile, rank_rows
+from ledgerhawk.functions import hours_between, risk_level
+from ledgerhawk.operators.ordering import exact_quantile, group_medians, rank_rows
+from ledgerhawk.sources.sinks import checkpointed, folder_exists
 
 STATUSES = ["open", "investigating", "confirmed_fraud", "false_positive", "dismissed"]
 OPEN_STATUSES = ["open", "investigating"]
@@ -47,6 +48,61 @@ def generate_alerts(scored: DataFrame, threshold: float = DEFAULT_ALERT_THRESHOL
     )
 
 
+ALERT_TABLE_SCHEMA = ("alert_id string, transaction_id string, risk_level string, hybrid_score double, created_at timestamp_ntz, "
+                      "status string, analyst_notes string, alert_number long, run string")
+
+
+def read_alert_table(spark: SparkSession, path: str) -> DataFrame:
+    """All alerts that :func:`append_alerts` has stored under ``path``; none if it never ran."""
+    if not folder_exists(spark, path):
+        return spark.createDataFrame([], ALERT_TABLE_SCHEMA)
+    return spark.read.schema(ALERT_TABLE_SCHEMA).parquet(path)
+
+
+def append_alerts(scored: DataFrame, path: str, run: str, threshold: float = DEFAULT_ALERT_THRESHOLD,
+                  created_at: str = "scored_at") -> DataFrame:
+    """Add the alerts of one batch run to the table under ``path`` and return the whole table.
+
+    Numbering continues from the stored alerts. A run's alerts appear all at once or not at all, and a
+    run that is already stored is left as it is, so a failed or repeated run can be started again. Runs must not overlap
+    in time. Later changes of status belong in the action log, not in this table.
+    """
+    spark = scored.sparkSession
+    if not folder_exists(spark, f"{path}/run={run}"):
+        highest = read_alert_table(spark, path).agg(F.max("alert_number")).first()[0] or 0
+        alerts = generate_alerts(scored, threshold, created_at, first_number=highest + 1).withColumn("run", F.lit(run))
+        # the partition is written aside and moved into place when complete
+        alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path)
+    return read_alert_table(spark, path)
+
+
+def alert_aging(alerts: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per risk level, how long alerts wait for their first valid action and for their resolution, in hours.
+
+    An alert is resolved if its last valid action says confirmed_fraud or false_positive.
+    Actions from before the alert give negative times. Means and medians are NULL without such alerts.
+    """
+    order = F.struct("acted_at", "action_id")
+    done = F.col("last_status").isin("confirmed_fraud", "false_positive")
+    acted = normalise_actions(actions).where("is_valid").groupBy("transaction_id").agg(
+        F.min_by("acted_at", order).alias("first_at"), F.max_by("acted_at", order).alias("last_at"),
+        F.max_by("status_clean", order).alias("last_status"))
+    waits = F.array(F.struct(F.lit("action").alias("until"), hours_between("created_at", "first_at").alias("hours")),
+                    F.struct(F.lit("resolution").alias("until"), F.when(done, hours_between("created_at", "last_at")).alias("hours")))
+    rows = checkpointed(alerts.join(acted, "transaction_id", "left").select("risk_level", F.inline(waits)))
+    keys = ["risk_level", "until"]
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("alerts"), F.count("hours").alias("n"), F.avg("hours").alias("mean"))
+    stats = stats.join(group_medians(rows, "hours", keys), keys, "left")
+
+    def of(until: str, column: str):
+        return F.max(F.when(F.col("until") == until, F.col(column)))
+
+    return stats.groupBy("risk_level").agg(
+        F.max("alerts").alias("alerts"), of("action", "n").alias("acted"), of("action", "mean").alias("mean_hours_to_action"),
+        of("action", "median").alias("median_hours_to_action"), of("resolution", "n").alias("resolved"),
+        of("resolution", "mean").alias("mean_hours_to_resolution"), of("resolution", "median").alias("median_hours_to_resolution"))
+
+
 def normalise_actions(actions: DataFrame) -> DataFrame:
     """Drop retried copies, trim and lower-case the status, and mark it valid or not."""
     deduped = actions.dropDuplicates(["action_id"])

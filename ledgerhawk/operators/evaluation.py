@@ -135,6 +135,32 @@ def average_precision(df: DataFrame, group_cols: list[str], label: str = "is_fra
     return agg.select(*group_cols, F.when(F.col("P") > 0, F.col("average_precision")).alias("average_precision"))
 
 
+def ranking_metrics(df: DataFrame, group_cols: list[str], label: str = "is_fraud",
+                    score: str = "score") -> DataFrame:
+    """ROC AUC, average precision and the best F1 over all thresholds, from one ranking of the scores."""
+    c = score_counts(df, group_cols, label, score)
+    hits, shown = F.col("pos_cum"), F.col("pos_cum") + F.col("neg_cum")
+    pairs = F.col("neg") * ((hits - F.col("pos")) + F.lit(0.5) * F.col("pos"))
+    precision, recall = hits / shown, _safe_div(hits, F.col("P"))
+    agg = c.groupBy(*group_cols).agg(
+        F.sum(pairs).alias("pairs"), F.sum(F.try_divide(F.col("pos"), F.col("P")) * precision).alias("ap"),
+        F.max(2 * precision * recall / (precision + recall + F.lit(F1_EPS))).alias("best_f1"),
+        F.first("P").alias("P"), F.first("N").alias("N"))
+    return agg.select(*group_cols, F.try_divide("pairs", F.col("P") * F.col("N")).alias("roc_auc"),
+                      F.col("ap").alias("pr_auc"), "best_f1")
+
+
+def held_out_metrics(scored: DataFrame) -> dict[str, float | None]:
+    """Precision, recall and F1 of ``prediction``, ROC AUC and average precision of ``fraud_probability``.
+
+    Zero denominators give 0; both areas are None if the rows lack a class.
+    """
+    hard, ranked = binary_metrics(scored, []).first(), ranking_metrics(scored, [], score="fraud_probability").first()
+    both = ranked is not None and ranked["roc_auc"] is not None
+    return {**{k: float(hard[k]) for k in ("precision", "recall", "f1")},
+            **{k: float(ranked[k]) if both else None for k in ("roc_auc", "pr_auc")}}
+
+
 def best_f1_threshold(df: DataFrame, group_cols: list[str], label: str = "is_fraud",
                       score: str = "score", default_threshold: float = 0.5) -> DataFrame:
     """Threshold maximising 2PR / (P + R + 1e-10); ties to the lowest threshold; 0.5 if only the end point."""

@@ -34,12 +34,23 @@ def add_velocity(df: DataFrame, windows=DEFAULT_WINDOWS, amount: str = "amount",
     last). Statistics skip NULL amounts; std is 0 for a frame with one amount and
     everything is NULL for a frame without amounts or a NULL customer.
     """
+    return velocity_windows(order_by_customer(df, amount, ts, num_partitions), windows, amount, chunk)
+
+
+def order_by_customer(df: DataFrame, amount: str = "amount", ts: str = "event_time",
+                      num_partitions: int | None = None) -> DataFrame:
+    """Store the rows and add ``__pos``, each row's place in its customer's history."""
+    order = [F.col(ts).asc_nulls_last(), F.col("transaction_id").asc_nulls_last(),
+             F.col("received_at").asc_nulls_last(), F.col(amount).asc_nulls_last()]
+    return rank_rows(df, order, group_cols=["customer_id"], out="__pos", num_partitions=num_partitions)
+
+
+def velocity_windows(ranked: DataFrame, windows=DEFAULT_WINDOWS, amount: str = "amount",
+                     chunk: int = VELOCITY_CHUNK) -> DataFrame:
+    """The velocity columns of rows from :func:`order_by_customer`, whose ``__pos`` is dropped."""
     windows = tuple(windows)
     halo = max(windows) - 1
     chunk = max(chunk, halo, 1)  # context rows must all come from the one previous chunk
-    order = [F.col(ts).asc_nulls_last(), F.col("transaction_id").asc_nulls_last(),
-             F.col("received_at").asc_nulls_last(), F.col(amount).asc_nulls_last()]
-    ranked = rank_rows(df, order, group_cols=["customer_id"], out="__pos", num_partitions=num_partitions)
     ranked = ranked.withColumn("__chunk", F.floor(F.col("__pos") / F.lit(chunk))).withColumn("__ctx", F.lit(False))
     context = (ranked.where(F.col("__pos") % F.lit(chunk) >= F.lit(chunk - halo))
                .select("customer_id", "__pos", F.col(amount),
@@ -64,12 +75,13 @@ def same_hour_counts(df: DataFrame, ts: str = "event_time") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transactions_same_hour")))
 
 
-def add_same_hour_count(df: DataFrame, ts: str = "event_time") -> DataFrame:
+def add_same_hour_count(df: DataFrame, ts: str = "event_time", batch: DataFrame | None = None) -> DataFrame:
     """transactions_same_hour: rows of the customer in the same hour of day, across dates.
 
-    NULL customer or time gives NULL; such rows are not pooled.
+    NULL customer or time gives NULL; such rows are not pooled. ``batch`` may name a stored
+    copy of the same rows to count in.
     """
-    counts = checkpointed(same_hour_counts(df, ts))
+    counts = checkpointed(same_hour_counts(df if batch is None else batch, ts))
     keyed = df.withColumn("__hour", hour_of_day(ts))
     return keyed.join(counts, ["customer_id", "__hour"], "left").drop("__hour")
 

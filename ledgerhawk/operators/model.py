@@ -24,9 +24,10 @@ from ledgerhawk.functions import contributing_factors, risk_level
 from ledgerhawk.operators import transaction_features as pipe
 from ledgerhawk.operators import sampling
 from ledgerhawk.operators.isolation import IsolationForestModel, fit_isolation_forest
-from ledgerhawk.operators.scoring import add_anomaly_score, add_anomaly_score_fixed, add_hybrid_score
+from ledgerhawk.operators.scoring import ScoreSettings, add_anomaly_score, add_anomaly_score_fixed, add_hybrid_score
 from ledgerhawk.sources.sinks import checkpointed, materialize
 
+
 def stable_layout(df: DataFrame, key: Column, num_partitions: int | None = None) -> DataFrame:
     """Hash-partition by ``key`` and sort inside partitions: a layout fixed by the data alone."""
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -36,14 +37,18 @@ def stable_layout(df: DataFrame, key: Column, num_partitions: int | None = None)
 
 def train_forest(df: DataFrame, features: str = "features", label: str = "is_fraud", weight: str | None = "weight",
                  n_trees: int = 200, max_depth: int = 15, min_instances: int = 2,
-                 seed: int = 42) -> RandomForestClassificationModel:
-    """Gini forest with bootstrap and square-root feature sampling on an array column."""
+                 seed: int = 42, memory_mb: int = 1024) -> RandomForestClassificationModel:
+    """Gini forest with bootstrap and square-root feature sampling on an array column.
+
+    ``memory_mb`` bounds the statistics of the tree nodes that one pass over the data splits;
+    deep levels of many trees need a pass for each such portion.
+    """
     data = df.select(array_to_vector(F.col(features)).alias("features_vec"),
                      F.col(label).cast("double").alias("label"),
                      *([F.col(weight).alias("weight")] if weight else []))
     rf = RandomForestClassifier(featuresCol="features_vec", labelCol="label", numTrees=n_trees, maxDepth=max_depth,
                                 minInstancesPerNode=min_instances, featureSubsetStrategy="sqrt",
-                                impurity="gini", bootstrap=True, subsamplingRate=1.0, seed=seed)
+                                impurity="gini", bootstrap=True, subsamplingRate=1.0, seed=seed, maxMemoryInMB=memory_mb)
     if weight:
         rf = rf.setWeightCol("weight")
     return rf.fit(data)
@@ -71,6 +76,19 @@ def transaction_key() -> Column:
     return F.concat_ws("|", F.col("transaction_id"), F.col("received_at").cast("string"))
 
 
+def training_features(train: DataFrame, state: pipe.FeatureState) -> DataFrame:
+    """Keys, label and feature vector of the training rows, stored in a layout fixed by the data."""
+    feats = pipe.transform_features(train, state).select(
+        "transaction_id", "received_at", "is_fraud", pipe.feature_array(state.feature_columns))
+    return materialize(stable_layout(feats, transaction_key()), "training_features")
+
+
+def train_balanced_forest(feats: DataFrame, **params) -> RandomForestClassificationModel:
+    """A forest in which both classes weigh the same."""
+    weights = sampling.weights_from_counts(sampling.class_counts(feats, "is_fraud"))
+    return train_forest(sampling.add_class_weight(feats, "is_fraud", weights), **params)
+
+
 @dataclass
 class TransactionModel:
     """Fitted features, random forest, isolation forest and the training decision range."""
@@ -88,9 +106,7 @@ class TransactionModel:
             seed: int = 42, balanced: bool = True) -> "TransactionModel":
         """Fit every statistic on ``train`` (typed, labelled rows) only."""
         state = pipe.fit_feature_state(train)
-        feats = pipe.transform_features(train, state).select(
-            "transaction_id", "received_at", "is_fraud", pipe.feature_array(state.feature_columns))
-        feats = materialize(stable_layout(feats, transaction_key()), "training_features")
+        feats = training_features(train, state)
         weights = sampling.weights_from_counts(sampling.class_counts(feats, "is_fraud")) if balanced else None
         weighted = sampling.add_class_weight(feats, "is_fraud", weights)
         forest = train_forest(weighted, n_trees=n_trees, max_depth=max_depth, min_instances=min_instances,
@@ -105,22 +121,21 @@ class TransactionModel:
         df = pipe.add_missing_features(df, self.state.feature_columns)
         return df.withColumn("features", pipe.feature_array(self.state.feature_columns))
 
-    def score(self, batch: DataFrame, anomaly: str = "batch") -> DataFrame:
-        """Probability, raw decision, rescaled anomaly, hybrid, level and reasons per row.
+    def score(self, batch: DataFrame, anomaly: str = "batch", settings: ScoreSettings = ScoreSettings()) -> DataFrame:
+        """The batch with probability, raw decision, rescaled anomaly, hybrid, level and reasons per row.
 
         ``anomaly='batch'`` rescales decisions with the batch's own min and max; 'range'
         uses the range seen in training, clipped to [0, 1], so one row does not get 1.
         """
-        df = self.features(batch)
+        df = self.features(batch).select(*batch.columns, contributing_factors().alias("contributing_factors"), "features")
         df = add_forest_probability(df, self.forest)
-        df = df.withColumn("anomaly_raw", self.isolation.decision_column(F.col("features")))
+        df = df.withColumn("anomaly_raw", self.isolation.decision_column(F.col("features"))).drop("features")
         if anomaly == "batch":
             df = add_anomaly_score(checkpointed(df))  # its bounds need all rows, which are scored once
         else:
             df = add_anomaly_score_fixed(df, self.raw_lo, self.raw_hi)
-        df = add_hybrid_score(df)
-        return (df.withColumn("risk_level", risk_level("hybrid_score"))
-                .withColumn("contributing_factors", contributing_factors()))
+        df = add_hybrid_score(df, settings.forest_weight, settings.isolation_weight)
+        return df.withColumn("risk_level", risk_level("hybrid_score", settings.cuts))
 
     def save(self, path: str) -> None:
         spark = self.state.category_means.sparkSession

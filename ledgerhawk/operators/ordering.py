@@ -23,7 +23,9 @@ sort key are interchangeable and receive consecutive ranks in either order.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +58,11 @@ def _ranged(df: DataFrame, group_cols: list[str], order_cols: list, num_partitio
     return materialize(ranged, "ordering"), sort_exprs
 
 
+def range_sorted(df: DataFrame, group_cols: list[str], order_cols: list, num_partitions: int | None = None) -> DataFrame:
+    """Stored rows in global order: ``__pid`` numbers the partitions, ``__mid`` grows with the order."""
+    return _ranged(df, group_cols, order_cols, num_partitions)[0]
+
+
 def rank_rows(df: DataFrame, order_cols: list, group_cols: list[str] | None = None,
               out: str = "rank0", num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group in sort order.
@@ -106,39 +113,53 @@ def running_sums(df: DataFrame, order_cols: list, sum_cols: list[str],
 def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000) -> float | None:
     """Linearly interpolated quantile (position q (n - 1)) of the non-NULL values of ``col``.
 
-    Exact, without sorting or buffering the whole column: an approximate sketch
-    brackets the two order statistics needed, the rows inside the bracket are counted
-    per distinct value, and running sums of these counts give the two values. A value
-    that many rows share is one row after the counting. The bracket is verified by
-    counts; if it misses, all values take part.
+    Exact, without sorting or buffering the column: an approximate sketch brackets the two
+    order statistics needed, and the bracket is narrowed by further sketches until it holds
+    at most ``accuracy`` distinct values. Their counts give the answer. One sketch holds
+    for up to tens of millions of distinct values, each further one for thousands of times as many.
     """
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    eps = 2.0 / accuracy
-    lo_q, hi_q = max(q - eps, 0.0), min(q + eps, 1.0)
-    row = values.agg(F.count(F.lit(1)).alias("n"),
-                     F.percentile_approx("v", F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias("b")).first()
-    n = int(row["n"])
-    if n == 0:
-        return None
-    pos = q * (n - 1)
-    k0 = int(math.floor(pos))
-    k1 = min(k0 + 1, n - 1)
-    frac = pos - k0
-    lo, hi = float(row["b"][0]), float(row["b"][1])
-    check = values.agg(F.count_if(F.col("v") < lo).alias("below"),
-                       F.count_if(F.col("v") <= hi).alias("upto")).first()
-    below, upto = int(check["below"]), int(check["upto"])
-    if below <= k0 and upto >= k1 + 1:
-        window = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-    else:
-        window, below = values, 0
-    upto = running_sums(window.groupBy("v").agg(F.count(F.lit(1)).alias("n")), ["v"], ["n"])
-    r0, r1 = (F.min(F.when(F.col("n_cum") > k - below, F.col("v"))) for k in (k0, k1))
-    x0, x1 = upto.agg(r0, r1).first()
+    v = F.col("v")
+    values = df.select(F.col(col).cast("double").alias("v")).where(v.isNotNull())
+    window, share, spread, n = values, q, 0.01, None
+    while True:
+        near = F.array(F.lit(max(share - spread, 0.0)), F.lit(min(share + spread, 1.0)))
+        size, least, most, (lo, hi) = window.agg(F.count(v), F.min(v), F.max(v), F.coalesce(
+            F.percentile_approx("v", near, accuracy), F.array(F.lit(0.0), F.lit(0.0)))).first()
+        if n is None:
+            if not size:
+                return None
+            n = size
+            first = math.floor(q * (n - 1))
+            last = min(first + 1, n - 1)
+        lo, hi = least if share <= spread else lo, most if share + spread >= 1 else hi
+        # one group for all values below the bracket, one for each value inside
+        counts = values.where(v <= hi).groupBy(F.when(v >= lo, v).alias("v")).count().limit(accuracy + 2).collect()
+        if len(counts) == accuracy + 2:
+            window = values.where(v.between(lo, hi))
+            share = (first - values.where(v < lo).count()) / window.count()
+            spread = 3.0 / accuracy
+            continue
+        below = sum(r["count"] for r in counts if r["v"] is None)
+        inside = sorted((r["v"], r["count"]) for r in counts if r["v"] is not None)
+        ends = list(accumulate((c for _, c in inside), initial=below))
+        if below <= first and last < ends[-1]:
+            break
+        window, share, spread = values, q, 8 * spread
+    x0, x1 = (inside[bisect_right(ends, k) - 1][0] for k in (first, last))
     # the same two-sided linear interpolation as NumPy's default percentile
-    if frac >= 0.5:
-        return x1 - (x1 - x0) * (1.0 - frac)
-    return x0 + (x1 - x0) * frac
+    part = q * (n - 1) - first
+    if part >= 0.5:
+        return x1 - (x1 - x0) * (1.0 - part)
+    return x0 + (x1 - x0) * part
+
+
+def group_medians(df: DataFrame, value: str, group_cols: list[str], out: str = "median") -> DataFrame:
+    """The exact median of the non-NULL values of each group, without gathering a group in one task."""
+    rows = df.select(*group_cols, value).where(F.col(value).isNotNull())
+    sizes = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
+    ranked = _null_safe_join(rank_rows(rows, [value], group_cols=group_cols, out="__r"), sizes, group_cols)
+    middle = (F.col("__r") == F.floor((F.col("__n") - 1) / 2)) | (F.col("__r") == F.floor(F.col("__n") / 2))
+    return ranked.where(middle).groupBy(*group_cols).agg(F.avg(value).alias(out))
 
 
 def approx_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000) -> float | None:

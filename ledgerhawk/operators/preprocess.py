@@ -86,9 +86,13 @@ def add_customer_batch_features(df: DataFrame, amount: str = "amount", location:
             .drop("__rows", "__n_amt", "__mean_amt", "__std_amt", "__n_loc"))
 
 
-def add_amount_zscore(df: DataFrame, amount: str = "amount", out: str = "amount_zscore") -> DataFrame:
-    """(amount - batch mean) / batch sample std; 0 std is taken as 1; under 2 amounts gives NULL."""
-    moments = df.agg(F.avg(amount).alias("__zm"), F.stddev_samp(amount).alias("__zs"),
+def add_amount_zscore(df: DataFrame, amount: str = "amount", out: str = "amount_zscore",
+                      batch: DataFrame | None = None) -> DataFrame:
+    """(amount - batch mean) / batch sample std; 0 std is taken as 1; under 2 amounts gives NULL.
+
+    ``batch`` may name a stored copy of the same rows to take the statistics from.
+    """
+    moments = (df if batch is None else batch).agg(F.avg(amount).alias("__zm"), F.stddev_samp(amount).alias("__zs"),
                      F.count(amount).alias("__zn"))
     dev = F.when(F.col("__zs") == 0, F.lit(1.0)).otherwise(F.col("__zs"))
     return (df.crossJoin(F.broadcast(moments))

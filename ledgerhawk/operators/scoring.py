@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ DEFAULT_RF_WEIGHT = 0.7
 DEFAULT_ISO_WEIGHT = 0.3
 
 
+@dataclass(frozen=True)
+class ScoreSettings:
+    """How a caller blends both models' scores and where the risk levels begin."""
+
+    forest_weight: float = DEFAULT_RF_WEIGHT
+    isolation_weight: float = DEFAULT_ISO_WEIGHT
+    cuts: dict | None = None
+
+
 def distinct_scores(score_log: DataFrame) -> DataFrame:
     """One row per (model_version, transaction_id); retried writes are exact copies."""
     return score_log.dropDuplicates(["model_version", "transaction_id"])

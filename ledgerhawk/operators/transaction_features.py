@@ -21,6 +21,7 @@ from ledgerhawk.operators import features as feat
 from ledgerhawk.operators import preprocess as pre
 from ledgerhawk.operators.ordering import exact_quantile
 from ledgerhawk.sources.sinks import materialize as store
+from ledgerhawk.sources.transactions import complete_transactions
 
 BASE_FEATURES = [
     "amount_normalized", "hour_of_day", "day_of_week", "is_weekend", "is_night_transaction",
@@ -39,6 +40,15 @@ def behaviour_features(windows=feat.DEFAULT_WINDOWS) -> list[str]:
 
 FEATURE_COLUMNS = BASE_FEATURES + behaviour_features()
 
+# Features that would take a missing column for the value 'unknown'; they are 0 if the whole column is absent.
+# All others are NULL without their column, and so 0 in the feature vector.
+FEATURES_OF_COLUMN = {
+    "merchant_category": ["merchant_category_encoded", "amount_ratio_to_category_mean"],
+    "transaction_type": ["transaction_type_encoded"],
+    "channel": ["channel_encoded"],
+    "location": ["location_count", "is_new_location"],
+}
+
 
 @dataclass
 class FeatureState:
@@ -85,7 +95,7 @@ def clean_batch(typed: DataFrame, median: float | None = None) -> DataFrame:
 def fit_feature_state(history: DataFrame, windows=feat.DEFAULT_WINDOWS, percentile: float = 95.0,
                       materialize: bool = True) -> FeatureState:
     """Fit on typed history rows (after the same cleaning the transform applies)."""
-    clean = clean_batch(history)
+    clean = clean_batch(complete_transactions(history)[0])
     scaler = pre.fit_scaler(clean, "amount")
     p95 = exact_quantile(clean, "amount", percentile / 100.0)
     codes = pre.fit_label_code_tables(clean, pre.ENCODED_COLUMNS)
@@ -100,22 +110,28 @@ def fit_feature_state(history: DataFrame, windows=feat.DEFAULT_WINDOWS, percenti
 
 
 def transform_features(typed: DataFrame, state: FeatureState, median: float | None = None) -> DataFrame:
-    """All features of a batch of typed rows; keys and raw columns are kept alongside."""
-    df = clean_batch(typed, median)
+    """All features of a batch of typed rows; keys and raw columns are kept alongside.
+
+    Columns may be absent; the features that need them are then 0 or NULL. The cleaned rows are
+    stored once, in customer and time order, and every statistic of the batch is taken from there.
+    """
+    typed, absent = complete_transactions(typed)
+    rows = feat.order_by_customer(clean_batch(typed, median))
+    df = feat.velocity_windows(rows, state.windows)
     df = pre.add_calendar(df)
-    df = pre.add_customer_batch_features(df)
+    df = pre.add_customer_batch_features(df, stats=pre.customer_batch_stats(rows))
     df = df.withColumn("amount_log", amount_log("amount"))
-    df = pre.add_amount_zscore(df)
+    df = pre.add_amount_zscore(df, batch=rows)
     df = pre.apply_scaler(df, "amount", pre.ScalerState(state.amount_mean, state.amount_std),
                           "amount_normalized")
     for col, table in state.codes.items():
         df = pre.apply_label_codes(df, col, table, f"{col}_encoded")
-    df = feat.add_velocity(df, state.windows)
     df = feat.add_new_location(df, state.location_pairs)
     df = feat.add_amount_patterns(df, state.p95)
     df = feat.add_category_ratio(df, state.category_means)
     df = feat.add_time_patterns(df)
-    df = feat.add_same_hour_count(df)
+    df = feat.add_same_hour_count(df, batch=rows)
+    df = df.withColumns({f: F.lit(0) for c in absent for f in FEATURES_OF_COLUMN.get(c, [])})
     return feat.add_risk_indicators(df)
 
 

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from ledgerhawk.operators import card as cd
 from ledgerhawk.operators import evaluation as ev
 from ledgerhawk.operators import sampling
+from ledgerhawk.operators.card_model import CardModel
 from ledgerhawk.operators.generate import generate_card_table, generate_transactions as draw_transactions
 from ledgerhawk.operators.isolation import fit_isolation_forest
-from ledgerhawk.operators.model import add_forest_probability, stable_layout, train_forest
+from ledgerhawk.operators.model import add_forest_probability, model_exists, stable_layout, train_forest
 from ledgerhawk.operators.scoring import add_anomaly_score, add_hybrid_score
 from ledgerhawk.operators.smote import smote
 from ledgerhawk.plans.scores import compare_models
-from ledgerhawk.session import new_run_dir
+from ledgerhawk.session import new_run_dir, path_fingerprint, stable_dir
 from ledgerhawk.sources.sinks import materialize, write_csv, write_parquet
 from ledgerhawk.sources.tables import CARD_V_COLUMNS, TABLE_NAMES, read_table, table_path
-from ledgerhawk.sources.transactions import table_columns
+from ledgerhawk.sources.transactions import read_card_csv, table_columns
 
 def detect_dataset_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dataset kind of each table from its column names (a schema-only read)."""
@@ -92,33 +93,46 @@ def _row_key():
     return F.to_json(F.col("features"))
 
 
-def train_card_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forest on the time-ordered 80% (no oversampling), metrics on the rest; model saved."""
-    df, source = read_card_rows(spark, tables_dir), "file"
-    train, test, names, scalers = _card_feature_sets(df)
+def card_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    return stable_dir(spark, "models", "card", path_fingerprint(spark, table_path(tables_dir, "card_records")))
+
+
+def fit_card_model(spark: SparkSession, tables_dir: str) -> tuple[CardModel, DataFrame]:
+    """Fit on the time-ordered 80% (no oversampling) and save the model; returns it with the feature rows of the rest."""
+    df = read_card_rows(spark, tables_dir)
+    train, test, _, scalers = _card_feature_sets(df)
     train = materialize(stable_layout(train.select("Class", "features"), _row_key()), "card_train")
     weights = sampling.weights_from_counts(sampling.class_counts(train, "Class"))
     forest = train_forest(sampling.add_class_weight(train, "Class", weights), label="Class")
-    iso = fit_isolation_forest(train, "features", _row_key())
-    run = new_run_dir(spark, "train_card_model")
-    forest.write().overwrite().save(f"{run}/forest")
-    iso.save(spark, f"{run}/isolation")
-    spark.createDataFrame([(n, i) for i, n in enumerate(names)], "feature string, position int") \
-        .write.mode("overwrite").parquet(f"{run}/feature_list")
-    spark.createDataFrame([("Amount", scalers.amount.mean, scalers.amount.std),
-                           ("Time", scalers.time.mean, scalers.time.std)],
-                          "column string, mean double, std double").write.mode("overwrite").parquet(f"{run}/scalers")
-    spark.createDataFrame([(source,)], "source string").write.mode("overwrite").parquet(f"{run}/source")
-    scored = materialize(add_forest_probability(test, forest).select(
+    model = CardModel(scalers, cd.present_v_columns(df), forest, fit_isolation_forest(train, "features", _row_key()))
+    model.save(spark, card_model_dir(spark, tables_dir))
+    return model, test
+
+
+def saved_card_model(spark: SparkSession, tables_dir: str) -> CardModel:
+    """The model saved for this card table, trained and saved first if there is none."""
+    path = card_model_dir(spark, tables_dir)
+    if not model_exists(spark, path):
+        fit_card_model(spark, tables_dir)
+    return CardModel.load(spark, path)
+
+
+def train_card_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the card model, and measure its forest on the later rows."""
+    model, test = fit_card_model(spark, tables_dir)
+    scored = materialize(add_forest_probability(test, model.forest).select(
         F.col("Class").alias("is_fraud"), "fraud_probability",
         (F.col("fraud_probability") > 0.5).cast("int").alias("prediction")), "card_test_scores")
-    metrics = (ev.binary_metrics(scored, [])
-               .crossJoin(ev.roc_auc(scored, [], score="fraud_probability"))
-               .crossJoin(ev.average_precision(scored, [], score="fraud_probability")))
+    metrics = ev.binary_metrics(scored, []).crossJoin(ev.ranking_metrics(scored, [], score="fraud_probability"))
     counts = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("is_fraud") == 1).alias("test_fraud"))
     return counts.crossJoin(metrics).select(
-        "test_rows", "test_fraud", "accuracy", "precision", "recall", "f1", "roc_auc",
-        F.col("average_precision").alias("pr_auc"))
+        "test_rows", "test_fraud", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc")
+
+
+def score_card_file(spark: SparkSession, model: CardModel, path: str) -> DataFrame:
+    """Score every line of a CSV file in card format, with the file as the batch; nothing is refitted."""
+    return model.score(read_card_csv(spark, path, cd.CARD_REQUIRED)).select(
+        "Time", "Amount", "Class", "fraud_probability", "anomaly_score", "hybrid_score", "risk_level")
 
 
 def card_benchmark(spark: SparkSession, tables_dir: str, n_trees: int = 200,

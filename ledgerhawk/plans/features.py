@@ -16,6 +16,7 @@ from ledgerhawk.operators import features as feat
 from ledgerhawk.operators import transaction_features as pipe
 from ledgerhawk.operators import preprocess as pre
 from ledgerhawk.operators.ordering import approx_quantile, exact_quantile
+from ledgerhawk.operators.sessions import add_session
 from ledgerhawk.plans.common import KEY_COLUMNS, split_history_recent, typed_payments
 from ledgerhawk.session import new_run_dir
 from ledgerhawk.sources.sinks import write_parquet
@@ -109,7 +110,7 @@ def same_hour_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = feat.add_velocity(typed_payments(spark, tables_dir))
+    df = feat.add_velocity(typed_payments(spark, tables_dir).select(*KEYS, "customer_id", "event_time", "amount"))
     return df.select(*KEYS, *feat.velocity_columns())
 
 
@@ -270,3 +271,17 @@ def customer_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("amount").alias("max_amount"),
         F.count_distinct("location").alias("places"),
         F.avg(is_night("event_time").cast("double")).alias("night_share"))
+
+
+def card_testing_bursts(spark: SparkSession, tables_dir: str, most_amount: float = 100.0, pause_seconds: int = 60,
+                        least_charges: int = 3) -> DataFrame:
+    """Runs of small online purchases on one account with short pauses, and the fraud known among them."""
+    small = (F.col("transaction_type") == "purchase") & (F.col("channel") == "online") & F.col("amount").between(0, most_amount)
+    charges = latest_payments(spark, tables_dir).where(small & F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
+    charges = charges.select("customer_id", "event_time", "amount", "is_fraud")
+    pause = F.make_dt_interval(secs=F.lit(pause_seconds))
+    bursts = add_session(charges, "customer_id", "event_time", pause).groupBy("customer_id", "session").agg(
+        F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), F.count(F.lit(1)).alias("charges"),
+        F.sum("amount").alias("total_amount"), F.count_if(F.col("is_fraud") == 1).alias("fraud"),
+        F.count_if(F.col("is_fraud") == 0).alias("legitimate"))
+    return bursts.where(F.col("charges") >= least_charges).drop("session")

@@ -107,34 +107,20 @@ def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = materialize(labelled_versions(spark, tables_dir), "labelled_scores")
     counts = df.groupBy(*V).agg(F.count_if(F.col("is_fraud") == 1).alias("fraud"))
     out = (ev.binary_metrics(df, V).join(counts, V)
-           .join(ev.roc_auc(df, V, score="fraud_probability"), V)
-           .join(ev.average_precision(df, V, score="fraud_probability").withColumnRenamed(
-               "average_precision", "pr_auc"), V))
+           .join(ev.ranking_metrics(df, V, score="fraud_probability"), V))
     return out.select("model_version", "rows", "fraud", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc")
 
 
 def compare_models(df: DataFrame, group_cols: list[str]) -> DataFrame:
     """Three rows per group: random forest, isolation forest and hybrid, on labelled rows."""
-    rf_auc = ev.roc_auc(df, group_cols, score="fraud_probability")
-    rf_ap = ev.average_precision(df, group_cols, score="fraud_probability")
-    rf_bin = ev.binary_metrics(df, group_cols)
-    iso_auc = ev.roc_auc(df, group_cols, score="anomaly_score")
-    iso_ap = ev.average_precision(df, group_cols, score="anomaly_score")
-    hy_auc = ev.roc_auc(df, group_cols, score="hybrid_score")
-    hy_ap = ev.average_precision(df, group_cols, score="hybrid_score")
-    hy_best = ev.best_f1_threshold(df, group_cols, score="hybrid_score")
-    null = F.lit(None).cast("double")
-    rf = (rf_auc.join(rf_ap, group_cols, "full").join(rf_bin, group_cols, "full")
-          .select(*group_cols, F.lit("random_forest").alias("model"), "roc_auc",
-                  F.col("average_precision").alias("pr_auc"), "f1", "precision", "recall"))
-    iso = (iso_auc.join(iso_ap, group_cols, "full")
-           .select(*group_cols, F.lit("isolation_forest").alias("model"), "roc_auc",
-                   F.col("average_precision").alias("pr_auc"), null.alias("f1"), null.alias("precision"),
-                   null.alias("recall")))
-    hy = (hy_auc.join(hy_ap, group_cols, "full").join(hy_best.select(*group_cols, "f1"), group_cols, "full")
-          .select(*group_cols, F.lit("hybrid").alias("model"), "roc_auc",
-                  F.col("average_precision").alias("pr_auc"), "f1", null.alias("precision"), null.alias("recall")))
-    return rf.unionByName(iso).unionByName(hy)
+    scores = F.array(*[F.struct(F.lit(model).alias("model"), F.col(score).alias("score")) for model, score in (
+        ("random_forest", "fraud_probability"), ("isolation_forest", "anomaly_score"), ("hybrid", "hybrid_score"))])
+    ranked = ev.ranking_metrics(df.select(*group_cols, "is_fraud", F.inline(scores)), [*group_cols, "model"])
+    forest = ranked.join(ev.binary_metrics(df, group_cols), group_cols)
+    only_forest = F.col("model") == "random_forest"
+    f1 = F.when(only_forest, F.col("f1")).when(F.col("model") == "hybrid", F.col("best_f1"))
+    return forest.select(*group_cols, "model", "roc_auc", "pr_auc", f1.alias("f1"),
+                         *[F.when(only_forest, F.col(c)).alias(c) for c in ("precision", "recall")])
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,3 +148,19 @@ def weekday_fraud_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.class_histogram(typed_payments(spark, tables_dir), "amount")
+
+
+def shadow_model_comparison(spark: SparkSession, tables_dir: str, production_version: str = PRODUCTION_MODEL,
+                            shadow_version: str = "rf-2024.11") -> DataFrame:
+    """Transactions scored by both versions per pair of risk levels, with the known fraud among them."""
+    scored = versions(spark, tables_dir).select("transaction_id", "model_version", "risk_level")
+    levels = [scored.where(F.col("model_version") == v).select("transaction_id", F.col("risk_level").alias(f"{name}_level"))
+              for name, v in (("production", production_version), ("shadow", shadow_version))]
+    labels = sc.transaction_labels(typed_payments(spark, tables_dir))
+    pairs = levels[0].join(levels[1], "transaction_id").join(labels, "transaction_id", "left")
+    keys = ["production_level", "shadow_level"]
+    found = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("is_fraud") == 1).alias("fraud"),
+                                     F.count_if(F.col("is_fraud") == 0).alias("legitimate"))
+    names = ("low", "medium", "high", "critical")
+    grid = spark.createDataFrame([(p, s) for p in names for s in names], "production_level string, shadow_level string")
+    return grid.join(found, keys, "left").fillna(0, ["transactions", "fraud", "legitimate"])

@@ -92,14 +92,12 @@ def stable_dir(spark: SparkSession, kind: str, *keys: str) -> str:
     return f"{_base_dir(spark)}/ledgerhawk-{kind}/{digest}"
 
 
-def path_fingerprint(path: str) -> str:
-    """Size and modification time of a local input, so cached artefacts follow changed data."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    try:
-        st = os.stat(local)
-        return f"{path}:{st.st_size}:{int(st.st_mtime)}"
-    except OSError:
-        return path
+def path_fingerprint(spark: SparkSession, path: str) -> str:
+    """Size, number of files and time of change of an input on any file system, so saved models follow changed data."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = files.getContentSummary(place)
+    return f"{path}:{content.getLength()}:{content.getFileCount()}:{files.getFileStatus(place).getModificationTime()}"
 
 
 _SHIPPED: set[str] = set()

@@ -6,7 +6,7 @@ the upstream plan and survive the loss of the executors that computed it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
@@ -19,6 +19,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
         else df.sparkSession.read.parquet(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
+
+
 # Without these, text formats keep milliseconds only.
 TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerhawk.operators.ordering import exact_quantile, rank_rows, running_sums
+from ledgerhawk.operators.ordering import exact_quantile, group_medians, rank_rows, running_sums
 
 
 def _rows(n, groups, seed=7):
@@ -80,3 +80,17 @@ def test_layout_does_not_change_windows_or_splits(spark, odd_dir):
     p1 = s1.select(*keys, "split").toPandas().sort_values(keys + ["split"]).reset_index(drop=True)
     p2 = s2.select(*keys, "split").toPandas().sort_values(keys + ["split"]).reset_index(drop=True)
     assert p1.equals(p2)
+
+
+def test_exact_quantile_narrows_to_few_distinct_values(spark):
+    df = spark.range(30_000).selectExpr("double(pmod(id * 7919, 30011)) as a")
+    values = np.array([r["a"] for r in df.collect()])
+    for q in (0.0, 0.3, 0.5, 0.95, 1.0):
+        assert exact_quantile(df, "a", q, accuracy=300) == float(np.percentile(values, 100 * q))
+
+
+def test_group_medians(spark):
+    draw = np.random.default_rng(3)
+    rows = [("a", float(x)) for x in draw.integers(0, 9, 40)] + [("b", 1.0), (None, 2.0), (None, 4.0), ("c", None)]
+    found = dict(group_medians(spark.createDataFrame(rows, "g string, x double"), "x", ["g"]).collect())
+    assert found == {"a": float(np.median([x for g, x in rows if g == "a"])), "b": 1.0, None: 3.0}
