@@ -109,6 +109,19 @@ def fit_feature_state(history: DataFrame, windows=feat.DEFAULT_WINDOWS, percenti
                         BASE_FEATURES + behaviour_features(windows))
 
 
+def add_base_features(df: DataFrame, scaler: pre.ScalerState, codes: dict[str, DataFrame],
+                      batch: DataFrame | None = None) -> DataFrame:
+    """The twelve base features of cleaned rows; ``batch`` may name a stored copy of them for the statistics."""
+    df = pre.add_calendar(df)
+    df = pre.add_customer_batch_features(df, stats=pre.customer_batch_stats(df if batch is None else batch))
+    df = df.withColumn("amount_log", amount_log("amount"))
+    df = pre.add_amount_zscore(df, batch=batch)
+    df = pre.apply_scaler(df, "amount", scaler, "amount_normalized")
+    for col, table in codes.items():
+        df = pre.apply_label_codes(df, col, table, f"{col}_encoded")
+    return df
+
+
 def transform_features(typed: DataFrame, state: FeatureState, median: float | None = None) -> DataFrame:
     """All features of a batch of typed rows; keys and raw columns are kept alongside.
 
@@ -118,14 +131,7 @@ def transform_features(typed: DataFrame, state: FeatureState, median: float | No
     typed, absent = complete_transactions(typed)
     rows = feat.order_by_customer(clean_batch(typed, median))
     df = feat.velocity_windows(rows, state.windows)
-    df = pre.add_calendar(df)
-    df = pre.add_customer_batch_features(df, stats=pre.customer_batch_stats(rows))
-    df = df.withColumn("amount_log", amount_log("amount"))
-    df = pre.add_amount_zscore(df, batch=rows)
-    df = pre.apply_scaler(df, "amount", pre.ScalerState(state.amount_mean, state.amount_std),
-                          "amount_normalized")
-    for col, table in state.codes.items():
-        df = pre.apply_label_codes(df, col, table, f"{col}_encoded")
+    df = add_base_features(df, pre.ScalerState(state.amount_mean, state.amount_std), state.codes, batch=rows)
     df = feat.add_new_location(df, state.location_pairs)
     df = feat.add_amount_patterns(df, state.p95)
     df = feat.add_category_ratio(df, state.category_means)

@@ -241,7 +241,9 @@ def engineer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preprocess_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve base features of each recent row, scaler and codes fitted on history."""
-    df, _ = _fitted_recent(spark, tables_dir)
+    history, recent = map(pipe.clean_batch, _recent_with_history(spark, tables_dir))
+    codes = pre.fit_label_code_tables(history, pre.ENCODED_COLUMNS)
+    df = pipe.add_base_features(recent, pre.fit_scaler(history, "amount"), codes)
     return df.select(*KEYS, "customer_id", *pipe.BASE_FEATURES)
 
 
