@@ -9,6 +9,8 @@ input table, and later scoring jobs load it instead of refitting.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,21 @@ from ledgerhawk.operators.smote import smote
 from ledgerhawk.plans.alerts import current_alerts
 from ledgerhawk.plans.common import KEY_COLUMNS, RECENT_FROM, labelled, typed_payments
 from ledgerhawk.session import new_run_dir, path_fingerprint, stable_dir
-from ledgerhawk.sources.sinks import materialize, write_parquet
+from ledgerhawk.sources.sinks import intermediates_removed, materialize, write_parquet
 from ledgerhawk.plans.features import latest_payments
 from ledgerhawk.sources.tables import read_payments, table_path
 from ledgerhawk.sources.transactions import read_transactions_csv, typed_transactions
 
 
+def leaves_no_intermediates(job):
+    """For jobs that return rows from the driver or a written table: all other stored tables go at the end."""
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with intermediates_removed(spark):
+            return job(spark, *args, **kwargs)
+    return run
+
+
 def time_order():
     return [F.col("event_time").asc_nulls_last(), F.col("transaction_id").asc_nulls_last(),
             F.col("received_at").asc_nulls_last()]
@@ -112,6 +123,7 @@ def train_transaction_model_random(spark: SparkSession, tables_dir: str) -> Data
     return train_and_report(spark, tables_dir, "random_stratified")
 
 
+@leaves_no_intermediates
 def train_and_report(spark: SparkSession, tables_dir: str, split_kind: str) -> DataFrame:
     model, split = fit_transaction_model(spark, tables_dir, split_kind)
     model.save(model_dir(spark, tables_dir, split_kind))
@@ -144,6 +156,7 @@ def feature_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_importance(model.forest, model.state.feature_columns)
 
 
+@leaves_no_intermediates
 def cross_validate_f1(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """F1 of the forest on each of k stratified folds, trained on the other folds."""
     rows = labelled(typed_payments(spark, tables_dir))
@@ -173,6 +186,7 @@ def recent_rows(payments: DataFrame) -> DataFrame:
     return payments.where(parse_event_time("timestamp") >= F.lit(RECENT_FROM).cast("timestamp_ntz"))
 
 
+@leaves_no_intermediates
 def score_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score recent payments with the saved model; raise alerts and write risk counts beside."""
     model = saved_transaction_model(spark, tables_dir)
@@ -236,6 +250,7 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_shift(*parts, state.feature_columns)
 
 
+@leaves_no_intermediates
 def oversampling_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payment forest trained with and without synthetic fraud rows, tested on the same later payments."""
     split = split_labelled(spark, tables_dir)
@@ -257,6 +272,7 @@ def oversampling_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "precision double, recall double, f1 double, roc_auc double, pr_auc double")
 
 
+@leaves_no_intermediates
 def walk_forward_backtest(spark: SparkSession, tables_dir: str, folds: int = 4) -> DataFrame:
     """Train on the first blocks of labelled payments in time order and test on the next, once per fold.
 
@@ -290,6 +306,7 @@ def corrected_labels(payments: DataFrame, alerts: DataFrame) -> DataFrame:
     return joined.withColumn("is_fraud", F.coalesce("verdict", "recorded")).where("is_fraud is not null")
 
 
+@leaves_no_intermediates
 def retrain_with_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retrain and save the transaction model on labels corrected by analysts, and test it on later payments."""
     latest = latest_payments(spark, tables_dir).drop("deliveries")

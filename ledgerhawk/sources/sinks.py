@@ -6,8 +6,15 @@ the upstream plan and survive the loss of the executors that computed it.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+# folders of the tables stored in the open ``intermediates_removed`` blocks of each thread
+_blocks = threading.local()
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> DataFrame:
@@ -56,8 +63,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several aggregations: they then scan a
-    stored table instead of recomputing (and re-shuffling) its plan.
+    stored table instead of recomputing (and re-shuffling) its plan. The table stays unless it is
+    written inside :func:`intermediates_removed`.
     """
     from ledgerhawk.session import new_run_dir
 
-    return write_parquet(df, new_run_dir(df.sparkSession, name))
+    path = new_run_dir(df.sparkSession, name)
+    if getattr(_blocks, "open", None):
+        _blocks.open[-1].append(path)
+    return write_parquet(df, path)
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside the block when the block ends.
+
+    For jobs whose results are written elsewhere, or collected, by then.
+    """
+    _blocks.open = [*getattr(_blocks, "open", []), []]
+    try:
+        yield
+    finally:
+        *_blocks.open, paths = _blocks.open
+        for path in paths:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

@@ -51,3 +51,18 @@ def test_text_formats_keep_microseconds(spark):
 def test_time_text_with_a_newline_is_no_time(spark):
     df = spark.createDataFrame([("2024-01-01 10:00:00\n",), ("2024-01-01 10:00:00",)], "s string")
     assert [r[0] is None for r in df.select(parse_event_time("s")).collect()] == [True, False]
+
+
+def test_intermediates_go_with_their_block_only(spark):
+    from ledgerhawk.sources.sinks import folder_exists, intermediates_removed, materialize
+
+    def folder(df):
+        return df.inputFiles()[0].rsplit("/", 1)[0]
+
+    kept = folder(materialize(spark.range(3), "kept"))
+    with intermediates_removed(spark):
+        outer = folder(materialize(spark.range(3), "outer"))
+        with intermediates_removed(spark):
+            inner = folder(materialize(spark.range(3), "inner"))
+        assert folder_exists(spark, outer) and not folder_exists(spark, inner)
+    assert folder_exists(spark, kept) and not folder_exists(spark, outer)
