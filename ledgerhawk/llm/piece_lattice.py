@@ -13,9 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from ledgerhawk.llm.words import HashIndex, Words, string_column, text_bytes
-
-LONGEST_PIECE = 24
+from ledgerhawk.llm.words import HashIndex, RangeHashes, string_column, text_bytes
 
 
 def vocabulary_pieces(tokenizer_json: str) -> list[bytes]:
@@ -26,24 +24,21 @@ def vocabulary_pieces(tokenizer_json: str) -> list[bytes]:
     for piece, _ in sorted(json.loads(tokenizer_json)["model"]["vocab"].items(), key=lambda entry: entry[1]):
         if all(c in shown for c in piece):
             raw = bytes(shown[c] for c in piece)
-            if len(raw) <= LONGEST_PIECE and raw == raw.lower() and not any(b in raw[1:] for b in b" \t\n\v\f\r"):
+            if raw == raw.lower() and not any(b in raw[1:] for b in b" \t\n\v\f\r"):
                 found.append(raw)
     return found
 
 
-def _hashes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    starts = np.append(0, ends[:-1])
-    return Words(data, np.array([0, len(data)]), starts, ends, np.array([0, len(ends)])).hashes()
-
-
 class PieceLattice:
     """A unigram piece model. Scores start from the frequency order of the vocabulary."""
 
     def __init__(self, pieces: list[bytes]):
-        self.index = HashIndex(_hashes(np.frombuffer(b"".join(pieces), dtype=np.uint8), np.cumsum([len(p) for p in pieces])))
+        sizes = np.array([len(p) for p in pieces])
+        ends = np.cumsum(sizes)
+        self.index = HashIndex(RangeHashes(np.frombuffer(b"".join(pieces), dtype=np.uint8)).of(ends - sizes, ends))
         weight = 1.0 / (np.arange(len(pieces)) + 100.0)
         self.scores = np.log(weight / weight.sum())
-        self.longest = max(map(len, pieces))
+        self.lengths = np.unique(sizes)
 
     def learn(self, counts: np.ndarray) -> None:
         """Set the scores to smoothed shares of expected piece counts."""
@@ -65,20 +60,22 @@ class PieceLattice:
                 text[:, 1:] = data[offsets[rows][:, None] + np.arange(size)]
                 yield rows, text
 
-    def _edges(self, text: np.ndarray) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
+    def _edges(self, text: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each end in a group of words: the starts, words and pieces that end there."""
-        size = text.shape[1]
-        flat = Words(text.ravel(), np.array([0, text.size]), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64))
-        row = np.arange(len(text)) * size
+        count, size = text.shape
+        hashes = RangeHashes(text.ravel())
         found = []
-        for end in range(1, size + 1):
-            starts = np.arange(max(0, end - self.longest), end)
-            flat.starts = (row[None, :] + starts[:, None]).ravel()
-            flat.ends = np.tile(row + end, len(starts))
-            piece = self.index.find(flat.hashes())
+        for length in self.lengths[self.lengths <= size].tolist():
+            starts = np.arange(size - length + 1)
+            flat = (np.arange(count)[None, :] * size + starts[:, None]).ravel()
+            piece = self.index.find(hashes.of(flat, flat + length))
             hit = np.flatnonzero(piece >= 0)
-            found.append((starts[hit // len(text)], hit % len(text), piece[hit]))
-        return found
+            found.append((hit // count + length, hit // count, hit % count, piece[hit]))
+        end, *edges = (np.concatenate(column) for column in zip(*found, strict=True))
+        order = np.argsort(end, kind="stable")
+        cuts = np.searchsorted(end[order], np.arange(1, size + 2)).tolist()
+        edges = [column[order] for column in edges]
+        return [tuple(column[a:b] for column in edges) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def log_probability(self, words: pa.Array, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each word over all its segmentations.

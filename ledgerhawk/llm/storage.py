@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhawk.session import ensure_checkpoint_dir, new_run_dir, ship_package
 
+BATCH_SETTING, SPARK_DEFAULT = "spark.sql.execution.arrow.maxBytesPerBatch", f"{64 << 20}b"
+BATCH_BYTES = f"{4 << 20}b"
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write a narrow result to the shared checkpoint folder and go on from there.
@@ -36,8 +39,14 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Let Python workers import this package, wherever they run."""
+    """Let Python workers import this package, wherever they run, and send them texts in small batches.
+
+    Spark and the worker hold a batch at the same time, so its size counts several times in an executor's memory. A
+    size that the session sets itself is kept.
+    """
     ship_package(spark)
+    if spark.conf.get(BATCH_SETTING) == SPARK_DEFAULT:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -9,6 +9,7 @@ one row per block, however many documents use it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,38 +30,46 @@ _BLOCKS = "doc_ids array<long>, held_out array<boolean>, sizes array<int>, token
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather documents into blocks. Of each slice of text only word numbers and distinct words are kept."""
+    parts, size = [], 0
     for batch in batches:
         texts = string_column(batch.column(2))
-        for block in slices(texts, BLOCK_BYTES):
-            own = texts[block]
-            held = np.array(batch.column(1)[block].to_pylist(), dtype=bool)
-            hashes, sizes, parts, first = [], [], [], [0]
-            for part in slices(own):
-                words = split_words(own[part])
-                hashes.append(words.hashes())
-                sizes.append(np.diff(words.first))
-                parts.append(words)
-                first.append(first[-1] + len(hashes[-1]))
-            sizes = np.concatenate(sizes)
-            _, example, tokens, uses = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
-            order = np.argsort(-uses, kind="stable")           # frequent words get small numbers, which pack well
-            number = np.empty(len(order), dtype=np.uint32)
-            number[order] = np.arange(len(order), dtype=np.uint32)
-            tokens, example = number[tokens], example[order]
-            counts = np.bincount(tokens[np.repeat(~held, sizes)], minlength=len(order))
-            of = np.searchsorted(first, example, side="right") - 1
-            words = [parts[p].word(e - first[p]) for p, e in zip(of.tolist(), example.tolist(), strict=True)]
-            packed = pa.compress(tokens.tobytes(), codec="zstd", asbytes=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([batch.column(0)[block].to_pylist()], pa.list_(pa.int64())), pa.array([held.tolist()], pa.list_(pa.bool_())),
-                 pa.array([sizes], pa.list_(pa.int32())), pa.array([packed], pa.binary()), pa.array([len(tokens)]),
-                 pa.array([_packed_words(words, counts)], pa.binary())],
-                names=["doc_ids", "held_out", "sizes", "tokens", "size", "words"])
-
-
-def _packed_words(words: list[bytes], counts: np.ndarray) -> bytes:
+        for rows in slices(texts):
+            words = split_words(texts[rows])
+            sizes = np.diff(words.first)
+            prints, example, places, uses = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
+            held = batch.column(1)[rows].to_numpy(zero_copy_only=False).astype(bool)
+            learnt = np.bincount(places[np.repeat(~held, sizes)], minlength=len(prints))
+            parts.append((batch.column(0)[rows].to_pylist(), held, sizes, prints, places.astype(np.uint32), uses, learnt, words.take(example)))
+            size += len(words.data)
+            if size >= BLOCK_BYTES:
+                yield _block(parts)
+                parts, size = [], 0
+    if parts:
+        yield _block(parts)
+
+
+def _block(parts: list[tuple]) -> pa.RecordBatch:
+    """Number the distinct words of all slices of a block; frequent words get small numbers, which pack well."""
+    doc_ids, held, sizes, prints, places, uses, learnt, words = zip(*parts, strict=True)
+    _, example, same = np.unique(np.concatenate(prints), return_index=True, return_inverse=True)
+    order = np.argsort(-np.bincount(same, np.concatenate(uses)), kind="stable")
+    number = np.empty(len(order), dtype=np.uint32)
+    number[order] = np.arange(len(order), dtype=np.uint32)
+    number = number[same]
+    counts = np.bincount(number, np.concatenate(learnt), len(order)).astype(np.int64)
+    own = np.split(number, np.cumsum([len(p) for p in prints])[:-1])
+    tokens = np.concatenate([numbers[place] for numbers, place in zip(own, places, strict=True)])
+    rows = pa.RecordBatch.from_arrays([pa.concat_arrays(words).take(pa.array(example[order])), pa.array(counts)], names=["word", "count"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array([list(chain.from_iterable(doc_ids))], pa.list_(pa.int64())), pa.array([np.concatenate(held)], pa.list_(pa.bool_())),
+         pa.array([np.concatenate(sizes)], pa.list_(pa.int32())), pa.array([pa.compress(tokens, codec="zstd", asbytes=True)], pa.binary()),
+         pa.array([len(tokens)]), pa.array([_packed_words(rows)], pa.binary())],
+        names=["doc_ids", "held_out", "sizes", "tokens", "size", "words"])
+
+
+def _packed_words(rows: pa.RecordBatch) -> bytes:
     """The distinct words of a block and their training counts as a compressed Arrow stream."""
-    rows = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], names=["word", "count"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_batch(rows)

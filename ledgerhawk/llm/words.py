@@ -29,11 +29,15 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and their inverses."""
-    up = np.full(size, _BASE, dtype=np.uint64)
-    down = np.full(size, pow(_BASE, -1, 2**64), dtype=np.uint64)
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base modulo 2**64, and their inverses, for one slice of text."""
+    return _powers_up_to(SLICE_BYTES)
+
+
+def _powers_up_to(size: int) -> tuple[np.ndarray, np.ndarray]:
+    up = np.full(size + 1, _BASE, dtype=np.uint64)
+    down = np.full(size + 1, pow(_BASE, -1, 2**64), dtype=np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
@@ -45,6 +49,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+class RangeHashes:
+    """Hashes of byte ranges of one buffer. Equal bytes have equal hashes, wherever they stand."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = _powers() if len(data) <= SLICE_BYTES else _powers_up_to(len(data))
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
 @dataclass
 class Words:
     """The words of some texts: byte ranges, 64-bit hashes, and where each text's words begin."""
@@ -56,15 +72,25 @@ class Words:
     first: np.ndarray     # index of each text's first word, and the number of words
 
     def hashes(self) -> np.ndarray:
-        size = 1 << max(20, int(len(self.data)).bit_length())
-        up, down = _powers(size)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * up[: len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        """The hash of every word. Long texts are hashed in slices; only a longer single word needs more memory."""
+        found, at = np.empty(len(self.starts), dtype=np.uint64), 0
+        while at < len(found):
+            base = self.starts[at]
+            end = max(at + 1, int(np.searchsorted(self.ends, base + SLICE_BYTES, side="right")))
+            found[at:end] = RangeHashes(self.data[base:self.ends[end - 1]]).of(self.starts[at:end] - base, self.ends[at:end] - base)
+            at = end
+        return found
 
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i]:self.ends[i]].tobytes()
 
+    def take(self, places: np.ndarray) -> pa.Array:
+        """The words at some places as an Arrow column."""
+        starts, sizes = self.starts[places], self.ends[places] - self.starts[places]
+        offsets = np.append(0, np.cumsum(sizes))
+        data = self.data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        return pa.StringArray.from_buffers(len(places), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
 
 def string_column(column: pa.Array) -> pa.Array:
     """A text column with NULL read as the empty text."""
