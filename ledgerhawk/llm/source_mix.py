@@ -23,6 +23,8 @@ MOST_COPIES = 2
 #: The last words of a budget, which dynamic programming fits exactly.
 EXACT_WORDS = 50_000
 SLOTS = 1024
+#: Up to this many sources, their plans go to every task; beyond it Spark chooses how to join them.
+BROADCAST_SOURCES = 100_000
 
 
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
@@ -97,7 +99,7 @@ def _targets(sized: DataFrame) -> DataFrame:
     return sources.select("source", "source_no", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decide how often each document is taken so that sources reach their target shares.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. Sources in code point order (NULL last) weigh 5, 2
@@ -105,18 +107,25 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     than twice; what a full source can't use goes to the others by weight. Returns one row per input
     row: its columns ``doc_id`` and ``source``, ``size`` (words; NULL text has none), ``source_size``,
     ``target`` (of its source), ``copies`` (0 to 2) and ``taken`` (words). The choice depends on ``seed``
-    and doc_id only, so reruns agree; an empty source has target 0.
+    and doc_id only, so reruns agree; an empty source has target 0. ``keep`` names more columns of ``docs`` to return, which
+    spares a join when documents are to be copied; they must not have the names of new columns.
     """
     prepare(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = stored(docs.select("doc_id", "source", size.alias("size")))
     targets = stored(_targets(sized))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = targets.withColumn("whole", whole)
+    targets = targets.withColumn("whole", whole).withColumnRenamed("source", "_named")
+    if targets.count() <= BROADCAST_SOURCES:
+        targets = F.broadcast(targets)
     draw = F.xxhash64("doc_id", F.lit(seed))
-    rows = (sized.join(F.broadcast(targets), sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-            .withColumn("draw", draw).withColumn("slot", F.pmod("draw", F.lit(SLOTS))))
 
+    def placed(documents: DataFrame) -> DataFrame:
+        """Documents with the plan of their source, and a slot by which equally long ones are split."""
+        joined = documents.join(targets, F.col("source").eqNullSafe(F.col("_named"))).drop("_named")
+        return joined.withColumn("draw", draw).withColumn("slot", F.pmod("draw", F.lit(SLOTS)))
+
+    rows = placed(sized)
     budget = F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")
     slots = rows.groupBy("source_no", "size", "slot").agg(F.count("*").alias("n"), F.first(budget).alias("budget"))
     slots = stored(slots.where("size > 0 and budget > 0"))
@@ -129,5 +138,7 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("source_no", "size", "slot").orderBy("draw", "doc_id"))
     chosen = F.when(F.col("rank") <= F.col("places"), 1).otherwise(0)
     copies = (F.col("whole") + chosen).cast("int")
+    if keep:
+        rows = placed(docs.select("doc_id", "source", size.alias("size"), *keep))
     return (rows.withColumn("rank", rank).join(slots, ["source_no", "size", "slot"], "left")
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")))
+            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"), *keep))

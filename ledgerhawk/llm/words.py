@@ -29,19 +29,17 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=1)
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and their inverses, for one slice of text."""
-    return _powers_up_to(SLICE_BYTES)
-
-
-def _powers_up_to(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base modulo 2**64, and their inverses."""
     up = np.full(size + 1, _BASE, dtype=np.uint64)
     down = np.full(size + 1, pow(_BASE, -1, 2**64), dtype=np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+_slice_powers = lru_cache(maxsize=1)(_powers)      # kept for texts of one slice; longer ones make their own
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on all input bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -53,7 +51,7 @@ class RangeHashes:
     """Hashes of byte ranges of one buffer. Equal bytes have equal hashes, wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = _powers() if len(data) <= SLICE_BYTES else _powers_up_to(len(data))
+        up, self.down = _slice_powers(SLICE_BYTES) if len(data) <= SLICE_BYTES else _powers(len(data))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=self.sums[1:])
 

@@ -16,11 +16,9 @@ def test_hashes_do_not_depend_on_slices(monkeypatch):
     texts = string_column(pa.array(["One two  one", None, "x" * 100 + " two one\n", "", "é " * 40]))
     expected = split_words(texts).hashes()
     monkeypatch.setattr(words, "SLICE_BYTES", 16)
-    words._powers.cache_clear()
     found = split_words(texts)
     assert (found.hashes() == expected).all()
     assert found.take(np.array([3, 0, 5])).to_pylist() == ["x" * 100, "one", "one"]
-    words._powers.cache_clear()
     assert (hash_texts(["one", "two"]) == expected[:2]).all()
 
 
