@@ -37,23 +37,34 @@ def most_bits(text: Column) -> Column:
     changes the sum of ``n * log2(n)`` by these two counts alone.
     """
     weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
-
-    def code(at: Column) -> Column:
-        return F.position(F.substring(text, at, F.lit(1)), F.lit(ALPHABET))
-
-    def step(state: Column, at: Column) -> Column:
-        into, out = code(at), F.when(at > WINDOW, code(at - WINDOW)).otherwise(0)
-        counts = state["counts"]
-        gone = F.when(out > 0, F.element_at(counts, F.greatest(out, F.lit(1)))).otherwise(0)
-        less = F.when(out > 0, F.element_at(weight, gone + 1) - F.element_at(weight, gone)).otherwise(0.0)
-        now = F.element_at(counts, into) - F.when(into == out, 1).otherwise(0)
-        total = state["total"] - less + F.element_at(weight, now + 2) - F.element_at(weight, now + 1)
-        moved = F.transform(counts, lambda n, k: n + (k + 1 == into).cast("int") - (k + 1 == out).cast("int"))
-        least = F.when(at >= WINDOW, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(moved.alias("counts"), total.alias("total"), least.alias("least"))
-
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step, lambda s: math.log2(WINDOW) - s["least"] / WINDOW)
+    none = ord("A")     # counts are letters of a string, one per character of the alphabet: A for none, B for one
+
+    def count(counts: Column, code: Column) -> Column:
+        return F.ascii(F.substring(counts, code, F.lit(1))) - none
+
+    def changed(counts: Column, code: Column, by: int) -> Column:
+        return F.overlay(counts, F.char(count(counts, code) + none + by), code, F.lit(1))
+
+    def take_out(state: Column, pair: Column) -> Column:
+        n = count(state["counts"], pair["out"])
+        return F.when(pair["out"] > 0, F.struct(changed(state["counts"], pair["out"], -1).alias("counts"), (
+            state["total"] - F.element_at(weight, n + 1) + F.element_at(weight, n)).alias("total"))).otherwise(F.struct(state["counts"].alias("counts"), state["total"].alias("total")))
+
+    def put_in(state: Column, code: Column, at: Column, least: Column) -> Column:
+        n = count(state["counts"], code)
+        total = state["total"] + F.element_at(weight, n + 2) - F.element_at(weight, n + 1)
+        return F.struct(changed(state["counts"], code, 1).alias("counts"), total.alias("total"), (at + 1).alias("at"),
+                        F.when(at + 1 >= WINDOW, F.least(least, total)).otherwise(least).alias("least"))
+
+    def step(state: Column, pair: Column) -> Column:
+        # a list of one entry gives the state between the two changes a name, so that it is computed once
+        return F.transform(F.array(take_out(state, pair)), lambda between: put_in(between, pair["into"], state["at"], state["least"]))[0]
+
+    codes = F.transform(F.split(text, ""), lambda c: F.position(c, F.lit(ALPHABET)))
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW), codes), F.lit(1), F.size(codes))
+    pairs = F.zip_with(codes, leaving, lambda into, out: F.struct(into.alias("into"), out.alias("out")))
+    start = F.struct(F.lit(chr(none) * len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("at"), F.lit(1e9).alias("least"))
+    return F.aggregate(pairs, start, step, lambda s: math.log2(WINDOW) - s["least"] / WINDOW)
 
 
 def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
