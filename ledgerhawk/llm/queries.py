@@ -41,7 +41,8 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Perplexity of each document, the limit of its language, and whether it is accepted."""
-    judged = judge_quality(_documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
+    docs = _documents(spark, tables).select("doc_id", "lang", "text")
+    judged = judge_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"), keep_text=False)
     return judged.select("doc_id", "lang", "words", "perplexity", "excess", "most_excess", "accepted")
 
 

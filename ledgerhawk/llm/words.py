@@ -143,10 +143,10 @@ def shingles(words: np.ndarray, width: int = 5) -> np.ndarray:
 class HashIndex:
     """Finds 64-bit hashes in a fixed list; most misses cost one look at a bit table."""
 
-    def __init__(self, keys: np.ndarray):
+    def __init__(self, keys: np.ndarray, spare_bits: int = 6):
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
-        bits = max(16, int(len(keys)).bit_length() + 6)
+        bits = max(16, int(len(keys)).bit_length() + spare_bits)
         self.mask = np.uint64((1 << bits) - 1)
         self.present = np.zeros(1 << bits, dtype=bool)
         self.present[(keys & self.mask).astype(np.int64)] = True
