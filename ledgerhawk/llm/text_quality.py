@@ -6,9 +6,9 @@ sign it ends in), and the second model adds how surprising the spelling is, byte
 letters cost, and random letters cost much. A word that repeats the one before is a ditto mark, of which there
 is one for the first repeat and one for more.
 
-The perplexity of a document is compared with the usual one of its
-language. As that of a short text varies more, the excess is taken over all its words and divided by the
-square root of their number. Documents above a quantile of the trusted ones of their language are rejected.
+The surprise of a document is compared with the usual one for as many words of its
+language; repeats earn no allowance, so that endless repeats don't pass as easy text. As that of a short text varies more,
+the excess is taken over the whole text and divided by the square root of its number of words. Documents above a quantile of the trusted ones of their language are rejected.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ LEAST_SEEN = 3
 LEAST_DOCS = 30
 #: Documents above this quantile of trusted excesses, widened by a share, are rejected.
 QUANTILE, WIDER = 0.999, 1.2
+#: A quantile of few documents is unsure: the limit grows by this many standard deviations over the root of their number.
+UNSURE = 5
 #: Added to the number of words, which keeps the excess of very short texts from extremes.
 PRIOR_WORDS = 15
 
@@ -127,17 +129,18 @@ class TextModel:
     order: NgramModel
     letters: NgramModel
 
-    def surprise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Number of words of each text, and its total surprise in bits."""
+    def surprise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text its number of words, how many of them don't repeat the one before, and its total surprise in bits."""
         found, words = symbols(texts, self.known)
         count = np.diff(words.first)
         if not len(found):
-            return count, np.zeros(len(count))
+            return count, count, np.zeros(len(count))
         bits = -self.order.log_probability(found, words.first)
         spelled, letters, first = spelling(found, words)
         if len(spelled):
             bits[spelled] -= np.add.reduceat(self.letters.log_probability(letters, first), first[:-1])
-        return count, np.bincount(np.repeat(np.arange(len(count)), count), bits, len(count)) / np.log(2)
+        owner = np.repeat(np.arange(len(count)), count)
+        return count, np.bincount(owner[found > AGAIN], minlength=len(count)), np.bincount(owner, bits, len(count)) / np.log(2)
 
 
 def _looked_up(table: tuple[HashIndex, np.ndarray], keys: np.ndarray) -> np.ndarray:
@@ -219,15 +222,16 @@ def train_model(texts: DataFrame) -> TextModel:
 
 
 def _scorer(model: TextModel, spark: SparkSession):
-    """A column function that gives each text its number of words and its total surprise in bits."""
+    """A column function that gives each text its number of words, that of words that are no repeats, and its total surprise in bits."""
     shared = spark.sparkContext.broadcast(model)
 
-    @arrow_udf("struct<words:long,bits:double>")
+    @arrow_udf("struct<words:long,fresh:long,bits:double>")
     def score(column: pa.Array) -> pa.Array:
         texts = string_column(column)
         parts = [shared.value.surprise(texts[part]) for part in slices(texts)]
-        n, total = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0), np.zeros(0))
-        return pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(total.astype(np.float64))], names=["words", "bits"])
+        words, fresh, bits = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0),) * 3
+        return pa.StructArray.from_arrays([pa.array(words.astype(np.int64)), pa.array(fresh.astype(np.int64)), pa.array(bits.astype(np.float64))],
+                                          names=["words", "fresh", "bits"])
 
     return score
 
@@ -238,7 +242,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, keep_text: bool = True) ->
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; ``labels`` needs ``doc_id`` and ``quality``, where 1 marks trusted documents. Trusted
     ones with about 6 million characters, spread evenly over the languages and at most half of each, train the model. All others set
     ``most_excess`` for their language. A language with fewer than 30 of them, and NULL, uses the limit of all languages. NULL, empty and blank texts
-    hold nothing to learn and are rejected; without trusted documents every text with words is accepted. Columns of ``docs``
+    hold nothing to learn and are rejected; without two such documents every text with words is accepted. Columns of ``docs``
     with the names of new ones are replaced. Without ``keep_text`` the column ``text`` is left out, and each text is read by the model only once.
     """
     spark = docs.sparkSession
@@ -261,22 +265,23 @@ def judge_quality(docs: DataFrame, labels: DataFrame, keep_text: bool = True) ->
     # all texts are scored before the join, so that it moves numbers and no texts
     held = scored.select("doc_id", "lang", "_score.*").where("words > 0")
     held = stored(held.join(trusted.where("not training").select("doc_id"), "doc_id", "left_semi"))
-    limits = _limits(held.withColumn("lang", F.lit(None).cast("string")), 1) or [(None, 0.0, float("inf"))]
+    limits = _limits(held.withColumn("lang", F.lit(None).cast("string")), 2) or [(None, 0.0, float("inf"))]
     limits += _limits(held.where("lang is not null"), LEAST_DOCS)
     usual, most = F.lit(limits[0][1]), F.lit(limits[0][2])
     for lang, own_usual, own_most in limits[1:]:
         usual, most = F.when(F.col("lang") == lang, own_usual).otherwise(usual), F.when(F.col("lang") == lang, own_most).otherwise(most)
 
     words, bits = F.col("_score.words"), F.col("_score.bits")
-    excess = (bits - words * usual) / F.sqrt(words + PRIOR_WORDS)
+    excess = (bits - F.col("_score.fresh") * usual) / F.sqrt(words + PRIOR_WORDS)
     values = (words, F.when(words > 0, F.pow(F.lit(2.0), bits / words)), excess, most, (words > 0) & (excess <= most))
     return scored.select(*columns, *[value.alias(name) for name, value in zip(new, values, strict=True)])
 
 
 def _limits(held: DataFrame, least: int) -> list[tuple[str | None, float, float]]:
     """Per language with enough scored documents: usual bits per word, and the highest excess to accept."""
-    usual = held.groupBy("lang").agg((F.sum("bits") / F.sum("words")).alias("usual"), F.count("*").alias("n")).where(F.col("n") >= least)
-    excess = (F.col("bits") - F.col("words") * F.col("usual")) / F.sqrt(F.col("words") + PRIOR_WORDS)
+    usual = held.groupBy("lang").agg((F.sum("bits") / F.sum("fresh")).alias("usual"), F.count("*").alias("n")).where(F.col("n") >= least)
+    excess = (F.col("bits") - F.col("fresh") * F.col("usual")) / F.sqrt(F.col("words") + PRIOR_WORDS)
     joined = held.join(F.broadcast(usual.withColumnRenamed("lang", "own")), F.col("lang").eqNullSafe(F.col("own")))
-    rows = joined.groupBy("lang", "usual").agg(F.percentile_approx(excess, QUANTILE, 100_000).alias("most")).orderBy("lang").collect()
-    return [(r["lang"], r["usual"], r["most"] * WIDER) for r in rows]
+    rows = joined.groupBy("lang", "usual").agg(F.percentile_approx(excess, QUANTILE, 100_000).alias("most"),
+                                               (F.stddev(excess) / F.sqrt(F.count("*"))).alias("unsure")).orderBy("lang").collect()
+    return [(r["lang"], r["usual"], r["most"] * WIDER + UNSURE * r["unsure"]) for r in rows]
