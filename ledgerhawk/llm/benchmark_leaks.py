@@ -81,7 +81,45 @@ def _long_runs(each: list[np.ndarray]) -> dict[int, tuple[HashIndex, np.ndarray,
     return found
 
 
-def build_index(ids: list, texts: list[str | None]) -> ItemIndex | None:
+@dataclass
+class ItemStatistics:
+    """What the weights of an item depend on beside its own words, taken over all items, however many indexes they fill."""
+
+    items: int                # items with words
+    mean_words: float
+    most_words: int
+    words: HashIndex
+    frequency: np.ndarray     # for each of these words the number of items that hold it
+
+
+def item_statistics(items: DataFrame, shards: int) -> Iterator[ItemStatistics]:
+    """Count items, their lengths and the items of each word in Spark; yields one result per shard, with the words of that shard.
+
+    ``items`` needs ``text`` and ``shard``.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = string_column(batch.column(0))
+            for part in slices(texts):
+                found = split_words(texts[part], SIGNS)
+                sizes = np.diff(found.first)
+                pairs = np.stack((np.repeat(np.arange(len(sizes)), sizes), found.hashes().view(np.int64)), axis=1)
+                item, word = np.unique(pairs, axis=0).T
+                shard = batch.column(1)[part].to_numpy(zero_copy_only=False)
+                # each item also gives one row without a word that holds its length
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(shard[item], shard)), pa.array([*word.tolist(), *[None] * len(sizes)], pa.int64()), pa.array(np.append(np.zeros(len(item), dtype=np.int64), sizes))],
+                    names=["shard", "word", "words"])
+
+    rows = stored(items.select("text", F.col("shard").cast("long").alias("shard")).mapInArrow(count, "shard long, word long, words long"))
+    n, mean, most = rows.where("word is null and words > 0").agg(F.count("*"), F.avg("words"), F.max("words")).first()
+    counts = stored(rows.where("word is not null").groupBy("word").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards")))
+    for shard in range(shards):
+        own = counts.where(F.array_contains("shards", F.lit(shard).cast("long"))).select("word", "n").toArrow()
+        yield ItemStatistics(n, mean or 0.0, most or 0, HashIndex(own["word"].to_numpy().view(np.uint64)), own["n"].to_numpy())
+
+
+def build_index(ids: list, texts: list[str | None], overall: ItemStatistics) -> ItemIndex | None:
     """Index items by BM25 weights relative to each item's score against itself; items without words are left out."""
     found = split_words(string_column(pa.array(texts, pa.string())), SIGNS)
     hashes = found.hashes()
@@ -94,8 +132,8 @@ def build_index(ids: list, texts: list[str | None]) -> ItemIndex | None:
     keys, term = np.unique(word, return_inverse=True)
     pairs, counts = np.unique(term * len(each) + item, return_counts=True)
     term, item = pairs // len(each), pairs % len(each)
-    df = np.bincount(term)
-    weight = np.log1p((len(each) - df + 0.5) / (df + 0.5))[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[item] / sizes.mean()))
+    df, holders = np.bincount(term), overall.frequency[overall.words.find(keys)]
+    weight = np.log1p((overall.items - holders + 0.5) / (holders + 0.5))[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[item] / overall.mean_words))
     weight = weight / np.bincount(item, weight)[item]
     rows = np.append(0, np.cumsum(df))
 
@@ -111,7 +149,7 @@ def build_index(ids: list, texts: list[str | None]) -> ItemIndex | None:
     block_term = block_pairs // (blocks.max() + 1)
     return ItemIndex(
         HashIndex(keys), rare, reached, rows, item, weight, np.searchsorted(block_term, np.arange(len(keys) + 1)), blocks[first],
-        np.maximum.reduceat(weight, first), each, _long_runs(each), ids, 2 * int(sizes.max()))
+        np.maximum.reduceat(weight, first), each, _long_runs(each), ids, 2 * overall.most_words)
 
 
 def _postings(rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -193,7 +231,7 @@ def _score(index: ItemIndex, item: int, terms: np.ndarray) -> float:
     return float(index.weights[at[index.items[at] == item]].sum())
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, shard_items: int = SHARD_ITEMS) -> DataFrame:
     """Find the documents that hold benchmark items, or large parts of them.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other columns are ignored. Returns one row
@@ -201,17 +239,19 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     held if a passage has half of its score and half of its words in runs of three or more; an item or quote of under eight words needs
     half of the item's last quarter, the answer, too. Thirteen words of an item in a row, or its whole question of eight or more, are enough whatever the score. NULL, empty and
     blank texts and items match nothing; repeated rows are reported as often as they occur. Items are indexed
-    20,000 at a time, so what each task holds is bounded, and each such index sees all documents.
+    about ``shard_items`` at a time, so what each task holds is bounded, and each such index sees all documents. Weights and passages are
+    those of all items together, so results don't depend on this number.
     """
     prepare(docs.sparkSession)
     items = stored(items.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"))
                    .withColumn("n", F.monotonically_increasing_id()).distinct())
-    shards = max(1, -(-items.count() // SHARD_ITEMS))
+    shards = max(1, -(-items.count() // shard_items))
+    items = stored(items.withColumn("shard", F.pmod(F.xxhash64("n"), F.lit(shards))))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
     found = None
-    for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("n"), F.lit(shards)) == shard).orderBy("item_id", "text").collect()
-        part = _search_all(docs, build_index([r["item_id"] for r in rows], [r["text"] for r in rows]))
+    for shard, overall in enumerate(item_statistics(items, shards)):
+        rows = items.where(F.col("shard") == shard).orderBy("item_id", "text").collect()
+        part = _search_all(docs, build_index([r["item_id"] for r in rows], [r["text"] for r in rows], overall))
         found = part if found is None else found.union(part)
     return found
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerhawk.llm.storage import stored
 
 HOST_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-LEAST_SUPPORT, LEAST_CONFIDENCE, MOST_TOKENS = 0.01, 0.6, 3
+#: A rule needs this many labelled URLs, whatever the number of pages, and this share of all URLs with its tokens.
+LEAST_URLS, LEAST_CONFIDENCE, MOST_TOKENS = 20, 0.6, 3
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -55,7 +56,9 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     token). A rule is dropped if some of its tokens alone already give the same label as surely.
     """
     tagged = labelled.select(F.array_compact(F.array_append("tokens", F.concat(F.lit("label="), F.col("label")))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=LEAST_SUPPORT, minConfidence=LEAST_CONFIDENCE).fit(tagged)
+    # the small amount keeps rounding from asking for one URL more
+    support = min(1.0, (LEAST_URLS - 1e-3) / max(1, tagged.count()))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=LEAST_CONFIDENCE).fit(tagged)
     rules = model.associationRules.select(F.col("antecedent").alias("tokens"), F.col("consequent")[0].alias("label"), "confidence", "support")
     rules = stored(rules.where(F.col("label").startswith("label=") & (F.size("tokens") <= MOST_TOKENS))
                    .where(~F.exists("tokens", lambda t: t.startswith("label=")))
