@@ -170,3 +170,17 @@ def test_alert_updates_and_false_positive_rate(spark):
     fpr = al.false_positive_rate(result["alerts"]).first()
     assert (fpr["false_positive"], fpr["confirmed_fraud"]) == (1, 4)
     assert abs(fpr["false_positive_rate"] - 0.2) < 1e-12
+
+
+def test_score_bounds_of_groups_do_not_gather_a_group_in_one_task(spark):
+    from ledgerhawk.operators.scoring import add_anomaly_score
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 2.0)], "version string, anomaly_raw double")
+        scored = add_anomaly_score(df, group_cols=["version"])
+        assert "SortMergeJoin" not in scored._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["anomaly_score"] for r in scored.where("version = 'a'").collect()) == pytest.approx([0.0, 1.0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
