@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.operators.card import CardScalers, card_features, card_feature_names
+from ledgerhawk.operators.forest import RandomForestModel
 from ledgerhawk.operators.isolation import IsolationForestModel
 from ledgerhawk.operators.model import add_forest_probability
 from ledgerhawk.operators.preprocess import ScalerState
@@ -21,7 +21,7 @@ from ledgerhawk.sources.sinks import checkpointed
 class CardModel:
     scalers: CardScalers
     v_columns: list[str]
-    forest: RandomForestClassificationModel
+    forest: RandomForestModel
     isolation: IsolationForestModel
 
     def score(self, rows: DataFrame, settings: ScoreSettings = ScoreSettings()) -> DataFrame:
@@ -38,7 +38,7 @@ class CardModel:
         return add_risk_level(add_hybrid_score(df, settings.forest_weight, settings.isolation_weight), cuts=settings.cuts)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.forest.write().overwrite().save(f"{path}/forest")
+        self.forest.save(spark, f"{path}/forest")
         self.isolation.save(spark, f"{path}/isolation")
         meta = {"amount": [self.scalers.amount.mean, self.scalers.amount.std], "time": [self.scalers.time.mean, self.scalers.time.std],
                 "v_columns": self.v_columns, "features": card_feature_names(self.v_columns)}
@@ -49,4 +49,4 @@ class CardModel:
     def load(cls, spark: SparkSession, path: str) -> "CardModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         return cls(CardScalers(ScalerState(*meta["amount"]), ScalerState(*meta["time"])), meta["v_columns"],
-                   RandomForestClassificationModel.load(f"{path}/forest"), IsolationForestModel.load(spark, f"{path}/isolation"))
+                   RandomForestModel.load(spark, f"{path}/forest"), IsolationForestModel.load(spark, f"{path}/isolation"))

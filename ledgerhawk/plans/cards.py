@@ -12,7 +12,7 @@ from ledgerhawk.operators import sampling
 from ledgerhawk.operators.card_model import CardModel
 from ledgerhawk.operators.generate import generate_card_table, generate_transactions as draw_transactions
 from ledgerhawk.operators.isolation import fit_isolation_forest
-from ledgerhawk.operators.model import add_forest_probability, model_exists, stable_layout, train_forest
+from ledgerhawk.operators.model import add_forest_probability, model_exists, stable_layout, train_balanced_forest
 from ledgerhawk.operators.scoring import add_anomaly_score, add_hybrid_score
 from ledgerhawk.operators.smote import smote
 from ledgerhawk.plans.scores import compare_models
@@ -102,8 +102,7 @@ def fit_card_model(spark: SparkSession, tables_dir: str) -> tuple[CardModel, Dat
     df = read_card_rows(spark, tables_dir)
     train, test, _, scalers = _card_feature_sets(df)
     train = materialize(stable_layout(train.select("Class", "features"), _row_key()), "card_train")
-    weights = sampling.weights_from_counts(sampling.class_counts(train, "Class"))
-    forest = train_forest(sampling.add_class_weight(train, "Class", weights), label="Class")
+    forest = train_balanced_forest(train, label="Class")
     model = CardModel(scalers, cd.present_v_columns(df), forest, fit_isolation_forest(train, "features", _row_key()))
     model.save(spark, card_model_dir(spark, tables_dir))
     return model, test
@@ -152,8 +151,7 @@ def card_benchmark(spark: SparkSession, tables_dir: str, n_trees: int = 200,
     synthetic = smote(train.where(F.col("Class") == 1), counts.get(0, 0) - counts.get(1, 0))
     augmented = train.unionByName(synthetic.select(F.lit(1).alias("Class"), "features"))
     augmented = materialize(stable_layout(augmented, _row_key()), "card_augmented")
-    weights = sampling.weights_from_counts(sampling.class_counts(augmented, "Class"))
-    forest = train_forest(sampling.add_class_weight(augmented, "Class", weights), label="Class", n_trees=n_trees)
+    forest = train_balanced_forest(augmented, label="Class", n_trees=n_trees)
     iso = fit_isolation_forest(train, "features", _row_key())
     scored = add_forest_probability(test, forest).withColumn("anomaly_raw", iso.decision_column(F.col("features")))
     scored = add_hybrid_score(add_anomaly_score(scored)).select(

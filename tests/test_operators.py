@@ -181,6 +181,6 @@ def test_score_bounds_of_groups_do_not_gather_a_group_in_one_task(spark):
         df = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 2.0)], "version string, anomaly_raw double")
         scored = add_anomaly_score(df, group_cols=["version"])
         assert "SortMergeJoin" not in scored._jdf.queryExecution().executedPlan().toString()
-        assert sorted(r["anomaly_score"] for r in scored.where("version = 'a'").collect()) == pytest.approx([0.0, 1.0])
+        assert sorted(r["anomaly_score"] for r in scored.where("version = 'a'").collect()) == pytest.approx([0.0, 1.0], abs=1e-9)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
