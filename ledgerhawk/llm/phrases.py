@@ -154,11 +154,12 @@ def _count_active(batches, count_words: bool, now: np.ndarray, before: np.ndarra
         done = np.zeros(len(words.starts) + 1, dtype=bool)
 
         def wanted(length, place, hashes):
-            active = np.full(len(place), count_words) if length == 1 else ~(done[place] & done[place + 1])
+            # a phrase was counted a cycle ago only if all its parts were in the table then: one bit alone may be another phrase's
+            counted = np.full(len(place), True) if length == 1 else done[place] & done[place + 1]
             done[:] = False
             if before is not None:
-                done[place] = _holds(before, hashes)
-            return active, _holds(now, hashes)
+                done[place] = counted & _holds(before, hashes)
+            return np.full(len(place), count_words) if length == 1 else ~counted, _holds(now, hashes)
 
         for _, _, hashes in _phrases(words, codes[lang], longest, wanted):
             held.append(np.unique(hashes, return_counts=True))

@@ -70,3 +70,28 @@ def test_no_texts_give_no_phrases(spark):
         found = mine_phrases(spark.createDataFrame(rows, "lang string, text string"))
         assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
         assert found.count() == 0
+
+
+def test_a_shared_bit_does_not_pass_for_a_counted_phrase():
+    """The bit of "b c d" was set by another phrase before "b c" was frequent, so "a b c d" has not been counted yet."""
+    import numpy as np
+    import pyarrow as pa
+
+    from ledgerhawk.llm import phrases
+
+    batch = pa.record_batch({"lang": ["en"], "text": ["a b c d"]})
+    (words, lang, _, codes), = phrases._texts([batch])
+    every = phrases._phrases(words, codes[lang], 4, lambda length, place, _: (np.full(len(place), True),) * 2)
+    bits = {(length, i): int(h) % phrases.TABLE_BITS for length, place, hashes in every for i, h in zip(place.tolist(), hashes)}
+
+    def table(held):
+        out = np.zeros(phrases.TABLE_BITS // 8, dtype=np.uint8)
+        for key in held:
+            out[bits[key] // 8] |= 1 << bits[key] % 8
+        return out
+
+    shorter = [key for key in bits if key[0] < 4]
+    for missing, counted in (([], 0), ([(2, 1)], 3)):
+        before = table(key for key in shorter if key not in missing)
+        found = sum(b.num_rows for b in phrases._count_active([batch], False, table(shorter), before, 4))
+        assert found == counted
