@@ -51,3 +51,35 @@ def test_leaves_keep_their_least_size_and_one_class_gives_single_leaves(spark):
     assert len(alike.nodes["tree"]) == 5 and (alike.nodes["probability"] == 1).all()
     with pytest.raises(ValueError):
         grow_forest(rows.limit(0), "features", "label")
+
+
+def test_both_forests_score_rows_like_a_plain_walk_down_each_tree(spark):
+    from ledgerhawk.operators.forest import WALKED_ROWS
+    from ledgerhawk.operators.isolation import average_path_length, fit_isolation_forest
+
+    draw = np.random.default_rng(3)
+    x = draw.integers(0, 9, (WALKED_ROWS + 50, 3)).astype(float)
+    rows = [(i, r.tolist(), int(r[0] > 5 or r[1] == 2)) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, "id int, x array<double>, y int").coalesce(1)
+    forest = grow_forest(df, "x", "y", n_trees=4, max_depth=5)
+    isolation = fit_isolation_forest(df, "x", F.col("id"), n_trees=4, max_samples=64)
+    odd = [[float("nan"), 1.0, 2.0], [float("inf"), float("-inf"), 4.0]]
+    df = df.select("x").union(spark.createDataFrame([(o,) for o in odd], "x array<double>"))
+    found = df.select("x", forest.probability_column(F.col("x")), isolation.score_samples_column(F.col("x"))).collect()
+    nodes, trees = forest.nodes, [t.set_index("node_id").to_dict("index") for _, t in isolation.nodes.groupby("tree_id")]
+
+    def share(row, node):
+        while nodes["feature"][node] >= 0:
+            node = nodes["left"][node] + int(row[nodes["feature"][node]] > nodes["threshold"][node])
+        return nodes["probability"][node]
+
+    def length(row, tree):
+        node = tree[0]
+        while node["feature"] >= 0:
+            node = tree[node["left"] if row[node["feature"]] <= node["threshold"] else node["right"]]
+        return node["depth"] + average_path_length([node["size"]])[0]
+
+    assert len(found) == len(x) + 2
+    for row, probability, score in found[::40] + found[-2:]:
+        assert probability == pytest.approx(np.mean([share(row, t) for t in range(4)]))
+        assert score == pytest.approx(-2 ** -(np.mean([length(row, t) for t in trees]) / average_path_length([64])[0]))
