@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerhawk.operators import forest as fo
 from ledgerhawk.operators.forest import RandomForestModel, _best_splits, grow_forest
 
 
@@ -29,6 +31,24 @@ def test_best_split_matches_trying_every_cut():
         assert found["gain"][node] == pytest.approx(max(gains))
 
 
+def test_counts_of_all_trees_leave_a_task_in_one_batch_and_match_a_plain_count():
+    draw, n, n_trees = np.random.default_rng(5), 40_000, 30
+    bins, labels = draw.integers(0, 32, (n, 4), dtype=np.uint8), draw.integers(0, 2, n, dtype=np.uint8)
+    block = pa.record_batch({"number": [9], "bins": [bins.tobytes()], "labels": [labels.tobytes()]})
+    # every root is cut at bin 11 of feature 1; only the right children are undecided
+    left = np.concatenate([n_trees + 2 * np.arange(n_trees), n_trees + np.arange(2 * n_trees)])
+    feature, cut = np.repeat([1, 0], [n_trees, 2 * n_trees]), np.repeat([11, 255], [n_trees, 2 * n_trees]).astype(np.uint8)
+    slots = np.concatenate([np.full(n_trees, -1), np.stack([np.full(n_trees, -2), np.arange(n_trees)], axis=1).ravel()])
+    sent = list(fo._count_level([block], (feature, cut, left, slots, np.arange(n_trees + 1)), 1, n_trees, 4, 2, 42))
+    assert len(sent) == 1 and sent[0].num_rows == n_trees
+    for tree, at, counts in fo._summed(sent):
+        times = fo._TIMES[np.random.default_rng([42, tree, 9]).integers(0, 1 << 16, n, dtype=np.uint16)]
+        expected, right = np.zeros((2, 2, 32), int), bins[:, 1] > 11
+        for k, f in enumerate(fo._chosen(42, 1, tree, 1, 4, 2)[0]):
+            np.add.at(expected[k], (labels[right], bins[right, f]), times[right])
+        assert at == 0 and np.array_equal(counts, expected.ravel())
+
+
 def test_forest_learns_repeats_itself_and_survives_saving(spark, tmp_path):
     x, y = F.col("id") % 17 / 17.0, F.floor(F.col("id") / 17) % 13 / 13.0
     rows = spark.range(0, 4000, 1, 3).select(F.array(x, y, F.lit(1.0)).alias("features"), ((x > 0.5) != (y > 0.5)).cast("int").alias("label"))
