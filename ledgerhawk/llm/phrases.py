@@ -18,6 +18,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,8 +57,7 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
         rows.write.partitionBy("shard").parquet(path)
         shards = spark.read.schema(rows.schema).parquet(path)
         table = spark.sparkContext.broadcast(count_phrases(shards, least, longest))
-        counted = shards.select("lang", "text").mapInArrow(lambda batches: _name_phrases(batches, table.value, longest), _COUNTED)
-        counted = stored(counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(f"n >= {least} or words = 0"))
+        counted = stored(named_phrases(shards, table, longest).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(f"n >= {least} or words = 0"))
     return _scored(counted, top)
 
 
@@ -191,44 +192,62 @@ def _count_rows(held: list) -> Iterator[pa.RecordBatch]:
 _COUNTED = "lang string, phrase string, words int, n long"
 
 
+def named_phrases(shards: DataFrame, table: Broadcast, longest: int) -> DataFrame:
+    """Counts of the frequent phrases by their text, to be added up.
+
+    Every task sends each phrase that it meets, so there are no more tasks than cores.
+    """
+    texts = shards.select("lang", "text").coalesce(shards.sparkSession.sparkContext.defaultParallelism)
+    return texts.mapInArrow(lambda batches: _name_phrases(batches, table.value, longest), _COUNTED)
+
+
 def _name_phrases(batches, frequent: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
     """Text and count of the frequent phrases; the empty phrase counts all words of a language."""
-    names: dict[int, tuple[str, str, int]] = {}
-    counts: dict[int, int] = {}
+    totals: dict[str, int] = {}
+    # sorted hashes, their counts, and which of the texts found so far is theirs
+    known, counts, own = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    texts: list[pa.RecordBatch] = []
 
     def rows():
-        keys = list(counts)
-        for at in range(0, len(keys), 1 << 16):
-            some = keys[at:at + (1 << 16)]
-            lang, phrase, length = zip(*(names[k] for k in some))
-            yield pa.record_batch({"lang": pa.array(lang, pa.string()), "phrase": pa.array(phrase, pa.string()), "words": pa.array(length, pa.int32()),
-                                   "n": pa.array([counts[k] for k in some], pa.int64())})
+        n = np.empty(len(own), np.int64)
+        n[own] = counts
+        if texts:
+            yield from pa.Table.from_batches(texts).append_column("n", pa.array(n)).combine_chunks().to_batches(max_chunksize=1 << 16)
 
     for words, lang, langs, codes in _texts(batches):
-        total = np.bincount(lang, np.diff(words.first), len(langs)).astype(np.int64)
-        for name, code, n in zip(langs, codes.tolist(), total.tolist()):
-            names.setdefault(code, (name, "", 0))
-            counts[code] = counts.get(code, 0) + n
-        text = words.data.tobytes()
-        starts, ends = words.starts, words.ends
-        doc = np.searchsorted(words.first, np.arange(len(starts)), side="right") - 1
+        for name, n in zip(langs, np.bincount(lang, np.diff(words.first), len(langs)).astype(np.int64).tolist()):
+            totals[name] = totals.get(name, 0) + n
+        doc = np.searchsorted(words.first, np.arange(len(words.starts)), side="right") - 1
 
         def wanted(length, place, hashes):
             return (held := _holds(frequent, hashes)), held
 
+        new = []
         for length, place, hashes in _phrases(words, codes[lang], longest, wanted):
             keys, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            for key, i, more in zip(keys.tolist(), place[first].tolist(), n.tolist()):
-                if key in counts:
-                    counts[key] += more
-                else:
-                    phrase = b" ".join(text[starts[j]:ends[j]] for j in range(i, i + length))
-                    names[key], counts[key] = (langs[lang[doc[i]]], phrase.decode(), length), more
-        if len(counts) > HELD // 8:
+            at = np.searchsorted(known, keys)
+            there = np.append(known, np.uint64(0))[at] == keys
+            there &= at < len(known)
+            counts[at[there]] += n[there]
+            first = place[first[~there]]
+            if len(first):
+                phrase = words.take(first)
+                if length > 1:
+                    phrase = pc.binary_join_element_wise(phrase, *(words.take(first + k) for k in range(1, length)), " ")
+                texts.append(pa.record_batch({"lang": pa.array(langs, pa.string()).take(pa.array(lang[doc[first]])), "phrase": phrase,
+                                              "words": pa.array(np.full(len(first), length, np.int32))}))
+                new.append((keys[~there], n[~there]))
+        if new:
+            keys, n = (np.concatenate(part) for part in zip(*new))
+            known, counts, own = np.append(known, keys), np.append(counts, n), np.append(own, len(own) + np.arange(len(keys)))
+            order = np.argsort(known, kind="stable")
+            known, counts, own = known[order], counts[order], own[order]
+        if len(known) > HELD // 2:
             yield from rows()
-            names.clear()
-            counts.clear()
+            known, counts, own, texts = known[:0], counts[:0], own[:0], []
     yield from rows()
+    yield pa.record_batch({"lang": pa.array(list(totals), pa.string()), "phrase": pa.array([""] * len(totals), pa.string()),
+                           "words": pa.array([0] * len(totals), pa.int32()), "n": pa.array(list(totals.values()), pa.int64())})
 
 
 def _scored(counted: DataFrame, top: int) -> DataFrame:

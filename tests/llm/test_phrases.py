@@ -95,3 +95,16 @@ def test_a_shared_bit_does_not_pass_for_a_counted_phrase():
         before = table(key for key in shorter if key not in missing)
         found = sum(b.num_rows for b in phrases._count_active([batch], False, table(shorter), before, 4))
         assert found == counted
+
+
+def test_many_small_inputs_do_not_multiply_the_counts(spark):
+    import numpy as np
+
+    from ledgerhawk.llm.phrases import TABLE_BITS, named_phrases
+
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.createDataFrame([("en", "a b c")] * 20 * cores, "lang string, text string").repartition(5 * cores)
+    every = spark.sparkContext.broadcast(np.full(TABLE_BITS // 8, 255, dtype=np.uint8))
+    rows = named_phrases(docs, every, 3).collect()
+    assert len(rows) <= 7 * cores      # six phrases and the number of words
+    assert sum(r["n"] for r in rows if r["phrase"] == "b c") == 20 * cores
